@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesselflow.operators.boxes import boxes_containing
-from vesselflow.operators.cleaning import clean_positions
+from vesselflow.operators import cleaning
 from vesselflow.operators.export import export_events, replay_events
 from vesselflow.operators.inference import infer_text_types
 from vesselflow.plans.archive_load import landed_table, run_landing
@@ -137,7 +137,7 @@ def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_positions_in_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Clean archive positions inside any watch box, each once with its box ids."""
-    clean = clean_positions(archive_lines(spark, root)).select(
+    clean = cleaning.clean_positions(archive_lines(spark, root)).select(
         "file_path", "mmsi", "base_date_time", "latitude", "longitude", "sog", "cog"
     )
     return boxes_containing(clean, load_table(spark, root, "watch_boxes"))
