@@ -19,11 +19,13 @@ from vesselflow.functions.parsing import is_utf8
 from vesselflow.schemas import CORRUPT_RECORD, EVENT_FIELDS, EVENT_PARSE_SCHEMA
 
 # Spark's JSON reader options for payloads: record the text of a record that does
-# not fit the schema, and treat NaN / Infinity (bare or quoted) as wrong types.
+# not fit the schema, treat NaN / Infinity (bare or quoted) as wrong types, and
+# accept only standard JSON (no single-quoted strings).
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
