@@ -46,8 +46,20 @@ def valid_course() -> Column:
 
 
 def usable_position() -> Column:
-    """All cleaning rules at once: the condition for keeping a position report."""
-    return has_required() & valid_latitude() & valid_longitude() & valid_speed() & valid_course()
+    """All cleaning rules at once: the condition for keeping a position report.
+
+    Equivalent to the conjunction of the five rules, written so that each value
+    is referenced once or twice: |latitude| <= 90 is false for NULL (via
+    coalesce) and for NaN, so it covers both the required and the range rule.
+    """
+    lat, lon, sog, cog = (F.col(c) for c in ("latitude", "longitude", "sog", "cog"))
+    return (
+        F.col("mmsi").isNotNull()
+        & F.coalesce(F.abs(lat) <= LAT_MAX, F.lit(False))
+        & F.coalesce(F.abs(lon) <= LON_MAX, F.lit(False))
+        & F.coalesce(sog >= 0, F.lit(True))
+        & F.coalesce(cog.between(COG_MIN, COG_MAX), F.lit(True))
+    )
 
 
 # Rule name -> predicate, in the order reports list them.

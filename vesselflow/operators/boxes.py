@@ -3,9 +3,9 @@
 Two plans, chosen by the number of boxes:
 
 * Few boxes (the usual case, a handful of areas of interest): the boxes are
-  checked to be at most inline_limit rows, then inlined into the plan as a literal
-  array, and every position is tested against them in a single projection. No
-  join, no shuffle; the positions keep their partitioning.
+  checked to be at most inline_limit rows, then written into the plan as one
+  comparison per box, and every position is tested in a single code-generated
+  projection. No join, no shuffle; the positions keep their partitioning.
 * Many boxes: each box is cut into grid cells of cell_degrees, positions are given
   the cell they fall in, and the two are equi-joined on the cell (the cell side is
   broadcast when small enough after a count, else shuffled). The exact test then
@@ -22,24 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vesselflow.functions.geo import inside, normalize_boxes
+from vesselflow.operators.evaluation import with_computed
 from vesselflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits
 
-DEFAULT_INLINE_LIMIT = 256
+DEFAULT_INLINE_LIMIT = 64
 DEFAULT_CELL_DEGREES = 1.0
 
-_BOX_TYPE = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("box_id", T.LongType()),
-            T.StructField("min_lat", T.DoubleType()),
-            T.StructField("max_lat", T.DoubleType()),
-            T.StructField("min_lon", T.DoubleType()),
-            T.StructField("max_lon", T.DoubleType()),
-        ]
-    )
-)
-
-
 def boxes_containing(
     positions: DataFrame,
     boxes: DataFrame,
@@ -58,27 +46,17 @@ def boxes_containing(
 
 
 def _inline_boxes(positions: DataFrame, normalized: DataFrame, lat: str, lon: str) -> DataFrame:
-    # The box set was counted by the caller, so collecting it is bounded.
+    # The box set was counted by the caller, so collecting it is bounded. Each box
+    # becomes one code-generated comparison; ids are listed in ascending order.
     rows = normalized.orderBy("box_id").collect()
-    literal = F.array(
-        *[
-            F.struct(
-                F.lit(r["box_id"]).cast("bigint").alias("box_id"),
-                F.lit(r["min_lat"]).cast("double").alias("min_lat"),
-                F.lit(r["max_lat"]).cast("double").alias("max_lat"),
-                F.lit(r["min_lon"]).cast("double").alias("min_lon"),
-                F.lit(r["max_lon"]).cast("double").alias("max_lon"),
-            )
-            for r in rows
-        ]
-    ).cast(_BOX_TYPE)
     p_lat, p_lon = F.col(lat), F.col(lon)
-    matching = F.filter(
-        literal,
-        lambda b: inside(p_lat, p_lon, b["min_lat"], b["max_lat"], b["min_lon"], b["max_lon"]),
-    )
-    ids = F.transform(matching, lambda b: b["box_id"])
-    return positions.withColumn("box_ids", ids).where(F.size("box_ids") > 0)
+    tests = [
+        F.when(inside(p_lat, p_lon, r["min_lat"], r["max_lat"], r["min_lon"], r["max_lon"]), F.lit(r["box_id"]).cast("bigint"))
+        for r in rows
+    ]
+    ids = F.array_compact(F.array(*tests)) if tests else F.array().cast(T.ArrayType(T.LongType()))
+    matched = with_computed(positions, {"box_ids": ids})
+    return matched.where(F.size("box_ids") > 0)
 
 
 def _grid_join(

@@ -11,18 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions import rules
+from vesselflow.operators.evaluation import with_computed
 from vesselflow.functions.parsing import text_to_double, text_to_id
 from vesselflow.schemas import DOUBLE_COLUMNS, ID_COLUMN
 
 
+def _casts(lines: DataFrame) -> dict:
+    casts = {ID_COLUMN: text_to_id(ID_COLUMN)}
+    casts.update({c: text_to_double(c) for c in DOUBLE_COLUMNS})
+    return {k: v for k, v in casts.items() if k in lines.columns}
+
+
 def cast_positions(lines: DataFrame) -> DataFrame:
     """Cast the numeric columns in place: mmsi to a long, the coordinates, speed,
     course and heading to doubles. Unreadable text becomes NULL; no row is dropped,
     other columns (base_date_time included) are unchanged."""
-    casts = {ID_COLUMN: text_to_id(ID_COLUMN)}
-    casts.update({c: text_to_double(c) for c in DOUBLE_COLUMNS})
-    present = {k: v for k, v in casts.items() if k in lines.columns}
-    return lines.withColumns(present)
+    return lines.withColumns(_casts(lines))
+
+
+def cast_positions_once(lines: DataFrame) -> DataFrame:
+    """cast_positions for plans that go on to filter on the cast values: each text
+    value is parsed once per row, however many rules test it (see evaluation)."""
+    return with_computed(lines, _casts(lines))
 
 
 def rule_flags(positions: DataFrame) -> DataFrame:
@@ -44,7 +54,7 @@ def clean_positions(lines: DataFrame) -> DataFrame:
     speed or course passes. No check on heading, time or id length, and no
     deduplication. Cleaning the output again changes nothing.
     """
-    return clean_cast(cast_positions(lines))
+    return clean_cast(cast_positions_once(lines))
 
 
 def cleaning_counts(lines: DataFrame) -> DataFrame:

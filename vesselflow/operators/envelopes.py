@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vesselflow.functions.json_events import is_malformed, parse_payload, payload_fields
 from vesselflow.functions.parsing import payload_text, utc_time_from_text
 from vesselflow.functions.rules import usable_position
+from vesselflow.operators.evaluation import with_computed
 from vesselflow.schemas import EVENT_FIELDS, LINEAGE_COLUMNS
 
 # Routing policies. "malformed" (the default) rejects every malformed payload;
@@ -32,10 +33,9 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     U+FFFD, NULL for a NULL value.
     """
     value = F.col("value")
-    parsed = parse_payload(value)
-    with_parse = records.select(*LINEAGE_COLUMNS, value, parsed.alias("_parsed"))
+    staged = with_computed(records.select(*LINEAGE_COLUMNS, value), {"_parsed": parse_payload(value)})
     malformed = is_malformed(F.col("_parsed"), value)
-    return with_parse.select(
+    return staged.select(
         *LINEAGE_COLUMNS,
         payload_text(value).alias("raw_value"),
         malformed.alias("malformed"),
@@ -96,8 +96,9 @@ def trace_to_source(records: DataFrame) -> DataFrame:
     """For each well-formed record: lineage, the parsed mmsi, the raw payload text
     and the broker time, so an accepted row can be traced to what Kafka holds."""
     value = F.col("value")
-    parsed = parse_payload(value)
-    staged = records.select(*LINEAGE_COLUMNS, value, F.col("timestamp"), parsed.alias("_parsed"))
+    staged = with_computed(
+        records.select(*LINEAGE_COLUMNS, value, F.col("timestamp")), {"_parsed": parse_payload(value)}
+    )
     malformed = is_malformed(F.col("_parsed"), value)
     return staged.where(~malformed).select(
         *LINEAGE_COLUMNS,
