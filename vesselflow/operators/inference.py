@@ -1,10 +1,14 @@
 """Type inference over text columns, as a CSV reader with inferSchema does.
 
 Each column gets the narrowest type that every non-NULL value of the whole input
-can be read as, tried in the order int, bigint, double, timestamp, boolean, and
-string when nothing fits. A column without any value is string. The work is one
-global aggregate: each task reduces its rows to a few booleans per column, so the
-pass costs one scan and a tiny shuffle.
+can be read as. Numbers widen int -> bigint -> double; timestamps and booleans do
+not mix with numbers or with each other (the column becomes string); a column
+without any value is string.
+
+The work is one aggregate over (column, value) pairs: each value is classified
+once into a kind, and a bitwise OR of the kinds per column is reduced on each
+task before the shuffle, which then moves one row per column and task; the
+pass costs one scan whatever the input size.
 """
 
 from __future__ import annotations
@@ -16,38 +20,51 @@ from vesselflow.functions.parsing import FLOAT_TEXT
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 
-# Candidate types, narrowest first, with the test a value must pass.
-_CANDIDATES = [
-    ("int", lambda c: c.rlike(INT_TEXT) & c.try_cast("int").isNotNull()),
-    ("bigint", lambda c: c.rlike(INT_TEXT) & c.try_cast("bigint").isNotNull()),
-    ("double", lambda c: c.rlike(FLOAT_TEXT)),
-    ("timestamp", lambda c: F.try_to_timestamp(c).isNotNull()),
-    ("boolean", lambda c: F.lower(c).isin("true", "false")),
-]
+# Kind bits of a single value.
+INT, BIGINT, DOUBLE, TIMESTAMP, BOOLEAN, STRING = 1, 2, 4, 8, 16, 32
+
+
+def value_kind(c: Column) -> Column:
+    """The narrowest kind one text value can be read as (0 for NULL)."""
+    return (
+        F.when(c.isNull(), F.lit(0))
+        .when(c.rlike(INT_TEXT), F.when(c.try_cast("int").isNotNull(), INT).when(c.try_cast("bigint").isNotNull(), BIGINT).otherwise(DOUBLE))
+        .when(c.rlike(FLOAT_TEXT), DOUBLE)
+        .when(F.lower(c).isin("true", "false"), BOOLEAN)
+        .when(F.try_to_timestamp(c).isNotNull(), TIMESTAMP)
+        .otherwise(STRING)
+    )
+
+
+def kind_name(mask: Column) -> Column:
+    """The column type for the OR of its values' kinds."""
+    numeric = (mask.bitwiseAND(INT | BIGINT | DOUBLE) != 0).cast("int")
+    families = numeric + (mask.bitwiseAND(TIMESTAMP) != 0).cast("int") + (mask.bitwiseAND(BOOLEAN) != 0).cast("int")
+    return (
+        F.when((mask.bitwiseAND(STRING) != 0) | (families != 1), "string")
+        .when(mask.bitwiseAND(BOOLEAN) != 0, "boolean")
+        .when(mask.bitwiseAND(TIMESTAMP) != 0, "timestamp")
+        .when(mask.bitwiseAND(DOUBLE) != 0, "double")
+        .when(mask.bitwiseAND(BIGINT) != 0, "bigint")
+        .otherwise("int")
+    )
 
 
 def infer_text_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(position, column_name, inferred_type, values) for the given text columns."""
+    """(position, column_name, inferred_type, values) for the given text columns.
+
+    The columns are unpivoted to (position, value) pairs so that one small
+    classification expression serves every column, then reduced per position.
+    """
     columns = list(columns or df.columns)
-    aggs: list[Column] = []
-    for i, name in enumerate(columns):
-        c = F.col(name)
-        aggs.append(F.count(c).alias(f"n{i}"))
-        for type_name, test in _CANDIDATES:
-            aggs.append(F.coalesce(F.bool_and(F.when(c.isNotNull(), test(c))), F.lit(True)).alias(f"{type_name}{i}"))
-    wide = df.select(*columns).agg(*aggs)
-    entries = []
-    for i, name in enumerate(columns):
-        chosen = F.lit("string")
-        for type_name, _ in reversed(_CANDIDATES):
-            chosen = F.when(F.col(f"{type_name}{i}"), F.lit(type_name)).otherwise(chosen)
-        chosen = F.when(F.col(f"n{i}") == 0, F.lit("string")).otherwise(chosen)
-        entries.append(
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(name).alias("column_name"),
-                chosen.alias("inferred_type"),
-                F.col(f"n{i}").alias("values"),
-            )
-        )
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(c).alias("value")) for i, c in enumerate(columns)])
+    )
+    values = df.select(pairs.alias("p")).select("p.position", "p.value")
+    kinds = values.groupBy("position").agg(
+        F.count("value").alias("values"), F.bit_or(value_kind(F.col("value"))).alias("kinds")
+    )
+    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("position"))
+    return kinds.select(
+        F.col("position"), names.alias("column_name"), kind_name(F.col("kinds")).alias("inferred_type"), "values"
+    )
