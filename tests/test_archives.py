@@ -18,12 +18,13 @@ HEADER = "mmsi,base_date_time,longitude,latitude,sog,cog,heading,vessel_name\n"
 
 
 def write_zone(root: str, files: dict[str, str]) -> None:
-    """Write archive files; names ending in .zst are zstd-compressed."""
+    """Write archive files; names ending in .zst are zstd-compressed, and empty
+    text gives a zero-byte file."""
     for rel, text in files.items():
         path = os.path.join(root, rel)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         data = text.encode("utf-8")
-        if rel.endswith(".zst"):
+        if rel.endswith(".zst") and data:
             data = zstandard.ZstdCompressor().compress(data)
         with open(path, "wb") as fh:
             fh.write(data)
@@ -195,3 +196,24 @@ def test_replace_touches_only_landed_days(spark, work_dir):
     assert [r.outcome for r in out.collect()] == ["replaced"]
     table = archive_load.landed_table(spark, target)
     assert sorted((str(r.date), r.mmsi) for r in table.collect()) == [("2024-01-01", "9"), ("2024-01-02", "2")]
+
+
+def test_listing_of_a_real_zone(spark, work_dir):
+    write_zone(work_dir, {
+        "raw/2024/ais-2024-01-01.csv.zst": DAY1,
+        "raw/2024/ais-2024-01-02.csv.zst": "",
+        "raw/2024/_SUCCESS": "",
+        "raw/2024/ais-2024-01-03.CSV.ZST": DAY1,
+        "raw/2025/ais-2025-01-01.csv": DAY3,
+    })
+    listing = archives.list_zone(spark, work_dir)
+    got = {r.path: r.status for r in archives.audit_listing(listing).collect()}
+    assert got == {
+        "raw/2024/ais-2024-01-01.csv.zst": "ok",
+        "raw/2024/ais-2024-01-02.csv.zst": "empty",
+        "raw/2024/_SUCCESS": "empty",
+        "raw/2024/ais-2024-01-03.CSV.ZST": "bad_format",
+        "raw/2025/ais-2025-01-01.csv": "bad_format",
+    }
+    days = archives.audit_archives(archives.archive_manifest(spark, "2024-01-01", "2024-01-03"), listing)
+    assert [r.status for r in days.orderBy("date").collect()] == ["ok", "empty", "missing"]

@@ -34,3 +34,21 @@ def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """(path relative to root, length, modification time in ms) of every file under
+    root, recursively, including zero-byte, hidden and marker files. This is file
+    metadata from the file system's listing, as Spark's own file index reads it."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    base = str(fs.makeQualified(p).toUri().getPath()).rstrip("/") + "/"
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        full = str(status.getPath().toUri().getPath())
+        rel = full[len(base):] if full.startswith(base) else full
+        out.append((rel, int(status.getLen()), int(status.getModificationTime())))
+    return out

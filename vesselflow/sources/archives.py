@@ -12,11 +12,13 @@ same lines. Scans that must see every day once take the plain file
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vesselflow.fs import list_files
 from vesselflow.functions.archive_names import (
     ARCHIVE_SUFFIX,
     PLAIN_SUFFIX,
@@ -161,15 +163,14 @@ def audit_listing(listing: DataFrame) -> DataFrame:
     )
 
 
-def list_zone(spark: SparkSession, zone_root: str, pattern: str = "*") -> DataFrame:
-    """List the files under a zone root as (path, length, modification_time), with
-    paths relative to the root. Zero-byte files are listed too; file contents are
-    not read (the binary reader prunes the content column)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .load(zone_root)
-        .select("path", "length", F.col("modificationTime").alias("modification_time"))
-    )
-    return files.select(relative_path(F.col("path"), zone_root).alias("path"), "length", "modification_time")
+def list_zone(spark: SparkSession, zone_root: str) -> DataFrame:
+    """The raw-zone listing as (path, length, modification_time), paths relative to
+    the zone root, every file included: zero-byte files, markers such as _SUCCESS
+    and checksum files too, since the audit must see them. Contents are not read.
+    The listing comes from the file system's metadata (one entry per file)."""
+    rows = [(path, length, _millis_to_time(mtime)) for path, length, mtime in list_files(spark, zone_root)]
+    return spark.createDataFrame(rows, "path STRING, length BIGINT, modification_time TIMESTAMP")
+
+
+def _millis_to_time(ms: int) -> dt.datetime:
+    return dt.datetime.fromtimestamp(ms / 1000.0, tz=dt.timezone.utc)
