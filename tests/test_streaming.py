@@ -129,3 +129,36 @@ def test_plan_is_stateless_and_shuffle_free(spark, work_dir):
     assert plan.isStreaming
     batch_plan = accepted_events(parse_envelopes(spark.read.parquet(landing)))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in batch_plan and "StateStore" not in batch_plan and "Python" not in batch_plan
+
+
+@pytest.mark.parametrize("partitions", [3, 100])
+def test_after_offsets_both_plans(spark, partitions):
+    from vesselflow.sources.kafka import after_offsets, latest_offsets
+
+    rows = [(None, b"{}", "ais-events", p, o, dt.datetime(2024, 1, 1), 0) for p in range(partitions) for o in range(5)]
+    records = spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA)
+    start = [(r.topic, r.partition, r.offset - 2) for r in latest_offsets(records).collect() if r.partition != 1]
+    kept = {(r.partition, r.offset) for r in after_offsets(records, start).collect()}
+    want = {(p, o) for p in range(partitions) for o in range(5) if p == 1 or o > 2}
+    assert kept == want
+
+
+def test_latest_start_reads_only_new_records_across_restarts(spark, work_dir):
+    from vesselflow.streaming.starting import from_latest
+
+    job = Job(spark, work_dir)
+    job.arrive(make_records(spark, 0, 12))
+
+    def run():
+        present = spark.read.parquet(job.landing)
+        stream = from_latest(spark, read_envelope_files(spark, job.landing), present, job.checkpoints)
+        start_ingest(stream, job.accepted, job.rejected, job.checkpoints, AVAILABLE_NOW).await_all()
+
+    run()
+    assert job.keys() == []
+    job.arrive(make_records(spark, 12, 6))
+    run()
+    assert sorted(k[2] for k in job.keys()) == list(range(12, 18))
+    job.arrive(make_records(spark, 18, 3))
+    run()
+    assert sorted(k[2] for k in job.keys()) == list(range(12, 21))

@@ -9,6 +9,7 @@ topic gives it through Spark's Kafka source; records archived as Parquet files
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vesselflow.schemas import KAFKA_RECORD_SCHEMA
 
@@ -63,3 +64,42 @@ def read_envelope_files(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def latest_offsets(records: DataFrame) -> DataFrame:
+    """(topic, partition, offset): the last offset of each partition in a set of
+    records. One small aggregate, partial on every task."""
+    return records.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+
+
+# Up to this many partitions the start positions are written into the plan as one
+# condition; beyond it they are joined as a small broadcast table.
+INLINE_POSITIONS = 64
+
+
+def after_offsets(records: DataFrame, start: list[tuple[str, int, int]]) -> DataFrame:
+    """Records past the given (topic, partition, last offset) positions; records
+    of a partition not listed are all kept (it was empty at the start).
+
+    There is one position per partition. A few are written into the plan as a
+    condition; many are joined as a broadcast table (a topic has at most
+    thousands of partitions). Either way the filter runs per record, without a
+    shuffle, on batches and streams alike.
+    """
+    if len(start) <= INLINE_POSITIONS:
+        cond = F.lit(True)
+        for topic, partition, offset in start:
+            here = (F.col("topic") == topic) & (F.col("partition") == int(partition))
+            cond = F.when(here, F.col("offset") > int(offset)).otherwise(cond)
+        return records.where(cond)
+    spark = records.sparkSession
+    positions = spark.createDataFrame(
+        [(t, int(p), int(o)) for t, p, o in start], "_topic STRING, _partition INT, _start BIGINT"
+    )
+    joined = records.join(
+        F.broadcast(positions),
+        (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")),
+        "left",
+    )
+    kept = joined.where(F.col("_start").isNull() | (F.col("offset") > F.col("_start")))
+    return kept.drop("_topic", "_partition", "_start")
