@@ -8,8 +8,10 @@ Two plans, chosen by the number of boxes:
   projection. No join, no shuffle; the positions keep their partitioning.
 * Many boxes: each box is cut into grid cells of cell_degrees, positions are given
   the cell they fall in, and the two are equi-joined on the cell (the cell side is
-  broadcast when small enough after a count, else shuffled). The exact test then
-  runs on the candidate pairs only, and box ids are collected per position row.
+  broadcast when small enough after a count, else shuffled, where adaptive
+  execution splits a cell holding a large share of the positions, such as a
+  port). The exact test then runs on the candidate pairs only, and box ids are
+  collected per position row.
 
 Either way each position appears once, with box_ids ascending; positions inside
 no box are dropped.
@@ -51,7 +53,10 @@ def _inline_boxes(positions: DataFrame, normalized: DataFrame, lat: str, lon: st
     rows = normalized.orderBy("box_id").collect()
     p_lat, p_lon = F.col(lat), F.col(lon)
     tests = [
-        F.when(inside(p_lat, p_lon, r["min_lat"], r["max_lat"], r["min_lon"], r["max_lon"]), F.lit(r["box_id"]).cast("bigint"))
+        F.when(
+            inside(p_lat, p_lon, r["min_lat"], r["max_lat"], r["min_lon"], r["max_lon"]),
+            F.lit(r["box_id"]).cast("bigint"),
+        )
         for r in rows
     ]
     ids = F.array_compact(F.array(*tests)) if tests else F.array().cast(T.ArrayType(T.LongType()))
@@ -84,9 +89,13 @@ def _grid_join(
         cells,
         (located["_cell_lat"] == cells["cell_lat"]) & (located["_cell_lon"] == cells["cell_lon"]),
     ).where(inside(located[lat], located[lon], cells["min_lat"], cells["max_lat"], cells["min_lon"], cells["max_lon"]))
-    payload = [c for c in positions.columns]
-    grouped = pairs.groupBy("_row").agg(
-        *[F.first(located[c]).alias(c) for c in payload],
-        F.array_sort(F.collect_set(cells["box_id"])).alias("box_ids"),
-    )
+    # _row is unique, so grouping by it and the carried columns keeps every position
+    # row exactly once; only the box ids are aggregated (hash aggregate, no sort).
+    keys = [located["_row"]] + [located[c] for c in positions.columns]
+    grouped = pairs.groupBy(*keys).agg(F.array_sort(F.collect_set(cells["box_id"])).alias("box_ids"))
     return grouped.drop("_row")
+
+
+def within_boxes(positions: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """The positions inside at least one watch box, each once, columns unchanged."""
+    return boxes_containing(positions, boxes, lat, lon).drop("box_ids")

@@ -38,7 +38,10 @@ def cast_positions_once(lines: DataFrame) -> DataFrame:
 def rule_flags(positions: DataFrame) -> DataFrame:
     """Add one boolean per cleaning rule and keep (all rules pass) to cast positions."""
     flags = {name: rule() for name, rule in rules.RULES.items()}
-    return positions.withColumns(flags).withColumn("keep", F.col("has_required") & F.col("valid_latitude") & F.col("valid_longitude") & F.col("valid_speed") & F.col("valid_course"))
+    keep = F.col("has_required")
+    for name in list(rules.RULES)[1:]:
+        keep = keep & F.col(name)
+    return positions.withColumns(flags).withColumn("keep", keep)
 
 
 def clean_cast(positions: DataFrame) -> DataFrame:

@@ -28,7 +28,10 @@ def value_kind(c: Column) -> Column:
     """The narrowest kind one text value can be read as (0 for NULL)."""
     return (
         F.when(c.isNull(), F.lit(0))
-        .when(c.rlike(INT_TEXT), F.when(c.try_cast("int").isNotNull(), INT).when(c.try_cast("bigint").isNotNull(), BIGINT).otherwise(DOUBLE))
+        .when(
+            c.rlike(INT_TEXT),
+            F.when(c.try_cast("int").isNotNull(), INT).when(c.try_cast("bigint").isNotNull(), BIGINT).otherwise(DOUBLE),
+        )
         .when(c.rlike(FLOAT_TEXT), DOUBLE)
         .when(F.lower(c).isin("true", "false"), BOOLEAN)
         .when(F.try_to_timestamp(c).isNotNull(), TIMESTAMP)

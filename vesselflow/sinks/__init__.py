@@ -29,7 +29,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], replace_
     writer.parquet(path)
 
 
-def append_stream(df: DataFrame, path: str, checkpoint: str, query_name: str | None = None, trigger: dict | None = None) -> DataStreamWriter:
+def append_stream(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    query_name: str | None = None,
+    trigger: dict | None = None,
+) -> DataStreamWriter:
     """A Parquet file sink appending each micro-batch of df, with its own checkpoint.
 
     The sink's commit log (_spark_metadata) and the checkpoint together make each
@@ -52,7 +58,11 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, query_name: str | N
 def kafka_records(events: DataFrame, value: str = "value", topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The records publish_kafka writes: one unkeyed record per row, value the
     event's JSON text, on the given topic."""
-    return events.select(F.lit(None).cast("binary").alias("key"), F.col(value).cast("string").alias("value"), F.lit(topic).alias("topic"))
+    return events.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col(value).cast("string").alias("value"),
+        F.lit(topic).alias("topic"),
+    )
 
 
 def kafka_sink_options(servers: str, acks: str = "all") -> dict[str, str]:

@@ -46,7 +46,8 @@ def read_kafka(
 ) -> DataFrame:
     """Stream the records of a topic. Needs the spark-sql-kafka connector matching
     the Spark build on the classpath."""
-    return spark.readStream.format("kafka").options(**kafka_source_options(servers, topic, starting_offsets, **extra)).load()
+    options = kafka_source_options(servers, topic, starting_offsets, **extra)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def read_envelope_files(

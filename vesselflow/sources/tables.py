@@ -24,7 +24,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream a table of a warehouse folder: its files are read as they appear.
 
     A table stored as a folder of Parquet files is streamed as that folder; a
