@@ -162,3 +162,18 @@ def test_latest_start_reads_only_new_records_across_restarts(spark, work_dir):
     job.arrive(make_records(spark, 18, 3))
     run()
     assert sorted(k[2] for k in job.keys()) == list(range(12, 21))
+
+
+def test_blank_policy_stream_accepts_all_but_blank(spark, work_dir):
+    job = Job(spark, work_dir)
+    job.arrive(make_records(spark, 0, 20))
+    start_ingest(
+        read_envelope_files(spark, job.landing), job.accepted, job.rejected, job.checkpoints, AVAILABLE_NOW,
+        policy="blank",
+    ).await_all()
+    rejected = read_table(spark, job.rejected).collect()
+    # Offsets 0, 4, 8, 12, 16 carry the bad payloads (NULL, '{"mmsi": "7"}',
+    # '{"mmsi": 1.0}', 'junk', ''); only the NULL and the empty one are blank.
+    assert sorted(r.offset for r in rejected) == [0, 16]
+    junk = read_table(spark, job.accepted).where("offset = 12").first()
+    assert junk is not None and junk.mmsi is None

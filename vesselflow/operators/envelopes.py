@@ -24,25 +24,41 @@ from vesselflow.schemas import EVENT_FIELDS, LINEAGE_COLUMNS
 POLICIES = ("malformed", "blank")
 
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
-    """Decode every record: lineage, raw text, the malformed flag and the six
-    payload fields (base_date_time as the JSON string; all fields NULL when
-    malformed). Kafka's key and broker timestamp are dropped; one row per record.
-
-    raw_value is the value as UTF-8 text with each invalid byte replaced by
-    U+FFFD, NULL for a NULL value.
+def decode_envelopes(records: DataFrame, policy: str = "malformed") -> DataFrame:
+    """Decode every record for routing: lineage, raw_value, malformed (the strict
+    rule), rejected (by the routing policy) and the six payload fields.
+
+    Under "malformed" the fields are NULL for a rejected record. Under "blank"
+    every non-blank record is accepted with the fields as Spark's JSON reader
+    gives them (wrongly typed fields NULL, the rest kept; base_date_time as the
+    value's text), which is how a plain NULL test on the parse result behaves.
     """
+    if policy not in POLICIES:
+        raise ValueError(f"unknown routing policy {policy!r}; expected one of {POLICIES}")
     value = F.col("value")
     staged = with_computed(records.select(*LINEAGE_COLUMNS, value), {"_parsed": parse_payload(value)})
     malformed = is_malformed(F.col("_parsed"), value)
+    rejected = malformed if policy == "malformed" else is_blank_value(value)
     return staged.select(
         *LINEAGE_COLUMNS,
         payload_text(value).alias("raw_value"),
         malformed.alias("malformed"),
-        *payload_fields(F.col("_parsed"), malformed),
+        rejected.alias("rejected"),
+        *payload_fields(F.col("_parsed"), rejected),
     )
 
 
+def parse_envelopes(records: DataFrame) -> DataFrame:
+    """Decode every record: lineage, raw text, the malformed flag and the six
+    payload fields (base_date_time as the JSON string; all fields NULL when
+    malformed). Kafka's key and broker timestamp are dropped; one row per record.
+
+    raw_value is the value as UTF-8 text with each invalid byte replaced by
+    U+FFFD, NULL for a NULL value.
+    """
+    return decode_envelopes(records).drop("rejected")
+
+
 def is_blank_value(value: Column) -> Column:
     """The record has no payload: NULL, empty or only white space."""
     return value.isNull() | value.cast("string").rlike(r"^\s*$")
@@ -71,20 +87,25 @@ def _clock(now: datetime | str | None) -> Column:
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
 
 
+def _rejected(parsed: DataFrame) -> Column:
+    return F.col("rejected") if "rejected" in parsed.columns else F.col("malformed")
+
+
 def accepted_events(parsed: DataFrame, now: datetime | str | None = None) -> DataFrame:
-    """The accepted table's rows from parse_envelopes output: the six fields with
-    base_date_time read as 'yyyy-MM-dd HH:mm:ss' UTC (other text gives NULL and
-    keeps the row), lineage, and processed_at. No range rule applies."""
+    """The accepted table's rows from parse_envelopes (or decode_envelopes)
+    output: the six fields with base_date_time read as 'yyyy-MM-dd HH:mm:ss' UTC
+    (other text gives NULL and keeps the row), lineage, and processed_at. No range
+    rule applies."""
     fields = [
         utc_time_from_text(F.col(c)).alias(c) if c == "base_date_time" else F.col(c)
         for c in EVENT_FIELDS
     ]
-    return parsed.where(~F.col("malformed")).select(*fields, *LINEAGE_COLUMNS, _clock(now).alias("processed_at"))
+    return parsed.where(~_rejected(parsed)).select(*fields, *LINEAGE_COLUMNS, _clock(now).alias("processed_at"))
 
 
 def rejected_events(parsed: DataFrame, now: datetime | str | None = None) -> DataFrame:
     """The dead-letter table's rows: raw text, lineage and rejected_at."""
-    return parsed.where(F.col("malformed")).select("raw_value", *LINEAGE_COLUMNS, _clock(now).alias("rejected_at"))
+    return parsed.where(_rejected(parsed)).select("raw_value", *LINEAGE_COLUMNS, _clock(now).alias("rejected_at"))
 
 
 def accepted_clean_events(accepted: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vesselflow.operators.envelopes import (
     accepted_clean_events,
     accepted_events,
+    decode_envelopes,
     parse_envelopes,
     rejected_events,
 )
@@ -98,6 +99,7 @@ def start_ingest(
     checkpoint_root: str,
     trigger: dict | None = None,
     now: datetime | str | None = None,
+    policy: str = "malformed",
 ) -> IngestQueries:
     """Start the two sinks of the ingestion on a streaming frame of records.
 
@@ -106,8 +108,10 @@ def start_ingest(
     DataStreamWriter.trigger keyword set, e.g. AVAILABLE_NOW for a bounded run;
     by default micro-batches run back to back. now fixes processed_at and
     rejected_at for repeatable runs; by default it is each batch's start time.
+    policy chooses what is rejected: every malformed payload (default), or only
+    missing and blank ones ("blank").
     """
-    parsed = parse_envelopes(envelopes)
+    parsed = decode_envelopes(envelopes, policy)
     root = checkpoint_root.rstrip("/")
     acc = accepted_events(parsed, now)
     rej = rejected_events(parsed, now)
