@@ -266,3 +266,33 @@ def test_replay_cap(spark, work_dir):
     assert sorted(got) == [1, 2, 3, 5, 6, 7, 8, 9, 10]
     assert got[5] == 200000004
     assert out.where(F.col("value").isNull()).count() == 0
+
+
+def brute_reason(value):
+    if value is None:
+        return "missing"
+    if re.fullmatch(rb"[ \t\n\r\x0b\x0c]*", value):
+        return "blank"
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    body = text.lstrip(JSON_BLANKS)
+    try:
+        obj, _ = json.JSONDecoder(parse_constant=_reject_constant).raw_decode(body) if body.startswith("{") else (None, 0)
+    except ValueError:
+        obj = None
+    return "not_object" if not isinstance(obj, dict) else "wrong_type"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejection_reasons_match_brute_force(spark, tables_root, scale):
+    root = os.path.join(tables_root, scale)
+    source = pq.read_table(os.path.join(root, "kafka_records.parquet")).to_pylist()
+    want = {}
+    for rec in source:
+        if brute_parse(rec["value"])[0]:
+            reason = brute_reason(rec["value"])
+            want[reason] = want.get(reason, 0) + 1
+    got = {r.reason: r.records for r in event_queries.rejection_reasons(spark, root).collect()}
+    assert got == want

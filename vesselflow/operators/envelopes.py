@@ -127,3 +127,28 @@ def trace_to_source(records: DataFrame) -> DataFrame:
         payload_text(value).alias("raw_value"),
         F.col("timestamp").alias("broker_time"),
     )
+
+
+# Why a record is malformed, in the order the checks apply.
+REJECTION_REASONS = ("missing", "blank", "not_utf8", "not_object", "wrong_type")
+
+
+def rejection_reason(value: Column) -> Column:
+    """The first reason a malformed value fails: missing (NULL), blank, not UTF-8,
+    not a complete JSON object, else a field with the wrong JSON type."""
+    text = value.cast("string")
+    return (
+        F.when(value.isNull(), "missing")
+        .when(text.rlike(r"^\s*$"), "blank")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(F.json_object_keys(text).isNull(), "not_object")
+        .otherwise("wrong_type")
+    )
+
+
+def rejection_counts(records: DataFrame) -> DataFrame:
+    """(reason, records): how many malformed records fail for each reason, so a
+    dead-letter table can be triaged. The count is partial on every task."""
+    decoded = with_computed(records.select("value"), {"_parsed": parse_payload(F.col("value"))})
+    malformed = decoded.where(is_malformed(F.col("_parsed"), F.col("value")))
+    return malformed.groupBy(rejection_reason(F.col("value")).alias("reason")).agg(F.count(F.lit(1)).alias("records"))

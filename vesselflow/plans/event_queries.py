@@ -53,3 +53,8 @@ def latest_accepted_records_sql(spark: SparkSession, root: str) -> DataFrame:
     """latest_accepted_records through the 'ais' SQL view."""
     register_view(accepted_table(spark, root), ACCEPTED_VIEW)
     return latest_records_sql(spark, ACCEPTED_VIEW, 10)
+
+
+def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed records counted by why they are malformed."""
+    return envelopes.rejection_counts(kafka_envelopes(spark, root))
