@@ -2,9 +2,10 @@
 
 Jobs write under the cluster's shared checkpoint folder (spark.checkpoint.dir, or
 the SparkContext's checkpoint directory), so every executor and a restarted
-driver see the same files. Only when the session names none (a local session,
-e.g. in tests) is a private temporary folder created and registered as the
-checkpoint directory.
+driver see the same files. Only a local session (local[...] master, e.g. in
+tests) that names none gets a private temporary folder, registered as its
+checkpoint directory; a cluster session without one is refused, since a
+machine-local folder is not visible to the other machines.
 """
 
 from __future__ import annotations
@@ -16,13 +17,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local one if unset."""
+    """The session's shared checkpoint folder. A folder named only in the
+    spark.checkpoint.dir setting is registered with the SparkContext (so
+    DataFrame.checkpoint() can use it); a local session without one gets a new
+    temporary folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vesselflow-"))
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="vesselflow-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (e.g. on HDFS or S3)")
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
