@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from vesselflow.schemas import KAFKA_RECORD_SCHEMA
+from vesselflow.schemas import ACCEPTED_COLUMNS, KAFKA_RECORD_SCHEMA, REJECTED_COLUMNS
 from vesselflow.sources.kafka import read_envelope_files
 from vesselflow.sources.tables import read_table
 from vesselflow.streaming.guard import SinkCheckpointMismatch, check_sink_checkpoint
@@ -74,9 +74,9 @@ def test_restart_lands_every_record_once(spark, work_dir):
     assert len(job.keys()) == 83
 
     acc = read_table(spark, job.accepted)
-    assert acc.columns == ["mmsi", "base_date_time", "longitude", "latitude", "sog", "cog", "topic", "partition", "offset", "processed_at"]
+    assert acc.columns == ACCEPTED_COLUMNS
     rej = read_table(spark, job.rejected)
-    assert rej.columns == ["raw_value", "topic", "partition", "offset", "rejected_at"]
+    assert rej.columns == REJECTED_COLUMNS
     assert rej.where(F.col("raw_value").isNull()).count() > 0
 
 

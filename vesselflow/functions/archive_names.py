@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vesselflow.schemas import DATE_PATTERN
+
 ARCHIVE_SUFFIX = ".csv.zst"
 PLAIN_SUFFIX = ".csv"
 RAW_PREFIX = "raw/"
@@ -16,7 +18,7 @@ BYTES_PER_MIB = 1048576
 
 def archive_file_name(day: Column) -> Column:
     """ais-<yyyy-MM-dd>.csv.zst for a DATE column."""
-    return F.concat(F.lit("ais-"), F.date_format(day, "yyyy-MM-dd"), F.lit(ARCHIVE_SUFFIX))
+    return F.concat(F.lit("ais-"), F.date_format(day, DATE_PATTERN), F.lit(ARCHIVE_SUFFIX))
 
 
 def archive_path(day: Column) -> Column:

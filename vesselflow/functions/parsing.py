@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vesselflow.schemas import TIME_PATTERN
+from vesselflow.schemas import DATE_PATTERN, TIME_PATTERN
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -79,4 +79,4 @@ def utc_text_from_time(c: Column | str) -> Column:
 
 def strict_date(c: Column | str) -> Column:
     """Text that is exactly a valid 'yyyy-MM-dd' day, as a DATE; else NULL."""
-    return F.try_to_date(_col(c), "yyyy-MM-dd")
+    return F.try_to_date(_col(c), DATE_PATTERN)
