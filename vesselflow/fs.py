@@ -52,3 +52,20 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
         rel = full[len(base):] if full.startswith(base) else full
         out.append((rel, int(status.getLen()), int(status.getModificationTime())))
     return out
+
+
+def list_partitions(spark: SparkSession, table: str, keys: list[str]) -> list[tuple[str, ...]]:
+    """Values of the partition folders (key=value/...) of a table, read from the
+    folder names alone: one listing per level, no data file is opened. Folders
+    being written (names starting with '_' or '.') are skipped."""
+    found = [()]
+    paths = [table.rstrip("/")]
+    for key in keys:
+        next_found, next_paths = [], []
+        for values, path in zip(found, paths):
+            for name in list_names(spark, path):
+                if name.startswith(f"{key}=") and not name.startswith(("_", ".")):
+                    next_found.append(values + (name.split("=", 1)[1],))
+                    next_paths.append(f"{path}/{name}")
+        found, paths = next_found, next_paths
+    return found

@@ -13,14 +13,16 @@ replaced, skipped or refused depending on the policy.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vesselflow.fs import list_partitions, path_exists
 from vesselflow.functions.archive_names import archive_path
 from vesselflow.functions.parsing import strict_date
 from vesselflow.operators.sizing import broadcast_if_small
-from vesselflow.fs import path_exists
 from vesselflow.plans.workspace import shared_root
 from vesselflow.schemas import ARCHIVE_COLUMNS
 from vesselflow.sinks import write_partitions
@@ -58,10 +60,11 @@ def check_requests(resolved: DataFrame, listing: DataFrame) -> DataFrame:
 
 def landed_days(spark: SparkSession, target: str) -> DataFrame:
     """(year, date) of the days a raw table already holds; empty for a new table.
-    Only partition values are read."""
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], "year INT, date DATE")
-    return spark.read.parquet(target).select(*PARTITIONS).distinct()
+    Taken from the partition folder names (one small listing per year), so no
+    data file of the table is opened."""
+    values = list_partitions(spark, target, PARTITIONS) if path_exists(spark, target) else []
+    rows = [(int(year), dt.date.fromisoformat(day)) for year, day in values]
+    return spark.createDataFrame(rows, "year INT, date DATE")
 
 
 def plan_outcomes(checked: DataFrame, already_landed: DataFrame, policy: str) -> DataFrame:
