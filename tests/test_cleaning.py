@@ -171,3 +171,15 @@ def test_cleaning_plan_is_narrow_and_jvm_only(spark, tables_root):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_each_cast_is_evaluated_once(spark, tables_root):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(tables_root, "sf0.001")
+    clean = cleaning_queries.clean_positions(spark, root).where(F.col("file_path").startswith("raw/2024/"))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    # One regex test per cast column (mmsi and five doubles), however many rules use them.
+    assert plan.count("RLIKE(") == 6
+    # A filter on a pass-through column still reaches the Parquet scan.
+    assert "StringStartsWith(file_path,raw/2024/)" in plan
