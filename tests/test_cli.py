@@ -37,3 +37,14 @@ def test_audit_days(spark, work_dir, capsys):
     assert run(args, spark) == 0
     printed = capsys.readouterr().out
     assert printed.count("ok") >= 1 and "empty" in printed and "missing" in printed
+
+
+def test_recommended_settings_fill_only_unset_keys(spark):
+    from vesselflow.config import RECOMMENDED_CONF, session
+
+    same = session("vesselflow-test")
+    assert same is spark
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == RECOMMENDED_CONF[
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    ]
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"

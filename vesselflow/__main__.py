@@ -15,6 +15,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from vesselflow.config import session
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -113,7 +115,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"vesselflow {args.command}").getOrCreate()
+    spark = session(f"vesselflow {args.command}")
     try:
         return run(args, spark)
     finally:
