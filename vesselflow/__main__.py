@@ -38,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoints", required=True)
     p.add_argument("--policy", choices=["malformed", "blank"], default="malformed")
     p.add_argument("--max-offsets-per-trigger", type=int)
+    p.add_argument("--trigger-seconds", type=int, help="micro-batch interval; default: back to back")
 
     p = sub.add_parser("audit-days", help="audit the archives of a date range")
     p.add_argument("--zone", required=True)
@@ -73,7 +74,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         if args.max_offsets_per_trigger:
             extra["maxOffsetsPerTrigger"] = args.max_offsets_per_trigger
         records = read_kafka(spark, args.servers, args.topic, args.starting_offsets, **extra)
-        job = start_ingest(records, args.accepted, args.rejected, args.checkpoints, policy=args.policy)
+        trigger = {"processingTime": f"{args.trigger_seconds} seconds"} if args.trigger_seconds else None
+        job = start_ingest(records, args.accepted, args.rejected, args.checkpoints, trigger, policy=args.policy)
         job.await_any_then_stop()
         return 0
     if args.command == "audit-days":
