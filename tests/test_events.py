@@ -296,3 +296,27 @@ def test_rejection_reasons_match_brute_force(spark, tables_root, scale):
             want[reason] = want.get(reason, 0) + 1
     got = {r.reason: r.records for r in event_queries.rejection_reasons(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exported_events_parse_back_unchanged(spark, tables_root, scale):
+    """Encoding archive lines as events and ingesting those events gives the same
+    values: every exported event is well-formed and round-trips exactly."""
+    root = os.path.join(tables_root, scale)
+    events = archive_queries.events_export(spark, root).withColumn("offset", F.monotonically_increasing_id())
+    as_records = events.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit("ais-events").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("offset"),
+    )
+    parsed = envelopes.parse_envelopes(as_records)
+    assert parsed.where("malformed").count() == 0
+    fields = ["mmsi", "base_date_time", "longitude", "latitude", "sog", "cog"]
+    left = events.select("offset", *fields)
+    right = parsed.select("offset", *[F.col(c).alias(f"p_{c}") for c in fields])
+    joined = left.join(right, "offset")
+    assert joined.count() == events.count()
+    mismatch = joined.where(" OR ".join(f"NOT ({c} <=> p_{c})" for c in fields))
+    assert mismatch.count() == 0
