@@ -177,3 +177,15 @@ def test_blank_policy_stream_accepts_all_but_blank(spark, work_dir):
     assert sorted(r.offset for r in rejected) == [0, 16]
     junk = read_table(spark, job.accepted).where("offset = 12").first()
     assert junk is not None and junk.mmsi is None
+
+
+def test_other_checkpoint_with_same_batches_is_refused(spark, work_dir):
+    first = Job(spark, os.path.join(work_dir, "a"))
+    other = Job(spark, os.path.join(work_dir, "b"))
+    for job in (first, other):
+        job.arrive(make_records(spark, 0, 6))
+        job.run()
+    # Both checkpoints have committed batch 0; only the sink's own one may resume it.
+    with pytest.raises(SinkCheckpointMismatch):
+        first.run(checkpoints=other.checkpoints)
+    first.run()

@@ -69,3 +69,26 @@ def list_partitions(spark: SparkSession, table: str, keys: list[str]) -> list[tu
                     next_paths.append(f"{path}/{name}")
         found, paths = next_found, next_paths
     return found
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 text file's content, or None when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 text file (fails if it already exists)."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()

@@ -25,7 +25,7 @@ from vesselflow.operators.envelopes import (
     rejected_events,
 )
 from vesselflow.sinks import append_stream
-from vesselflow.streaming.guard import check_sink_checkpoint
+from vesselflow.streaming.guard import check_sink_checkpoint, claim_sink
 
 # Bounded runs: process what is available, in as many batches as the source's
 # rate limits ask for, then stop.
@@ -89,7 +89,9 @@ class IngestQueries:
 
 def _start(frame: DataFrame, name: str, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     check_sink_checkpoint(frame.sparkSession, path, checkpoint)
-    return append_stream(frame, path, checkpoint, trigger=trigger).start()
+    query = append_stream(frame, path, checkpoint, trigger=trigger).start()
+    claim_sink(frame.sparkSession, path, str(query.id))
+    return query
 
 
 def start_ingest(
