@@ -189,3 +189,26 @@ def test_other_checkpoint_with_same_batches_is_refused(spark, work_dir):
     with pytest.raises(SinkCheckpointMismatch):
         first.run(checkpoints=other.checkpoints)
     first.run()
+
+
+def test_routed_ingest_equals_two_sinks(spark, work_dir):
+    from vesselflow.streaming.routed import routed_accepted, routed_rejected, start_routed_ingest
+
+    job = Job(spark, os.path.join(work_dir, "two"))
+    job.arrive(make_records(spark, 0, 30))
+    job.run()
+    table, checkpoint = os.path.join(work_dir, "routed"), os.path.join(work_dir, "routed-ck")
+    for start, n in ((0, 30), (30, 0), (30, 10)):
+        if n:
+            make_records(spark, start, n).write.mode("append").parquet(os.path.join(work_dir, "landing2"))
+        q = start_routed_ingest(read_envelope_files(spark, os.path.join(work_dir, "landing2")), table, checkpoint,
+                                AVAILABLE_NOW, now="2026-01-01 00:00:00")
+        q.awaitTermination()
+    acc, rej = routed_accepted(spark, table), routed_rejected(spark, table)
+    assert acc.columns == ACCEPTED_COLUMNS and rej.columns == REJECTED_COLUMNS
+    assert acc.count() + rej.count() == 40
+    two_acc = read_table(spark, job.accepted).drop("processed_at")
+    assert acc.drop("processed_at").where("offset < 30").exceptAll(two_acc).count() == 0
+    assert rej.where("offset < 30").select("offset").exceptAll(read_table(spark, job.rejected).select("offset")).count() == 0
+    plan = acc._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(route" in plan

@@ -33,8 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--servers", required=True)
     p.add_argument("--topic", default="ais-events")
     p.add_argument("--starting-offsets", default="latest")
-    p.add_argument("--accepted", required=True)
-    p.add_argument("--rejected", required=True)
+    p.add_argument("--accepted", help="accepted table folder (two-sink mode)")
+    p.add_argument("--rejected", help="rejected table folder (two-sink mode)")
+    p.add_argument("--routed", help="one table partitioned by route (single-pass mode)")
     p.add_argument("--checkpoints", required=True)
     p.add_argument("--policy", choices=["malformed", "blank"], default="malformed")
     p.add_argument("--max-offsets-per-trigger", type=int)
@@ -75,6 +76,17 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
             extra["maxOffsetsPerTrigger"] = args.max_offsets_per_trigger
         records = read_kafka(spark, args.servers, args.topic, args.starting_offsets, **extra)
         trigger = {"processingTime": f"{args.trigger_seconds} seconds"} if args.trigger_seconds else None
+        if args.routed:
+            from vesselflow.streaming.routed import start_routed_ingest
+
+            query = start_routed_ingest(records, args.routed, args.checkpoints, trigger, policy=args.policy)
+            try:
+                query.awaitTermination()
+            except KeyboardInterrupt:
+                query.stop()
+            return 0
+        if not (args.accepted and args.rejected):
+            raise SystemExit("ingest-stream needs --accepted and --rejected, or --routed")
         job = start_ingest(records, args.accepted, args.rejected, args.checkpoints, trigger, policy=args.policy)
         job.await_any_then_stop()
         return 0

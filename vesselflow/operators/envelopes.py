@@ -81,7 +81,7 @@ def route(records: DataFrame, policy: str = "malformed") -> DataFrame:
     )
 
 
-def _clock(now: datetime | str | None) -> Column:
+def processing_time(now: datetime | str | None) -> Column:
     """The processing time: current_timestamp() (one value per micro-batch), or a
     fixed time for repeatable runs."""
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
@@ -100,12 +100,12 @@ def accepted_events(parsed: DataFrame, now: datetime | str | None = None) -> Dat
         utc_time_from_text(F.col(c)).alias(c) if c == "base_date_time" else F.col(c)
         for c in EVENT_FIELDS
     ]
-    return parsed.where(~_rejected(parsed)).select(*fields, *LINEAGE_COLUMNS, _clock(now).alias("processed_at"))
+    return parsed.where(~_rejected(parsed)).select(*fields, *LINEAGE_COLUMNS, processing_time(now).alias("processed_at"))
 
 
 def rejected_events(parsed: DataFrame, now: datetime | str | None = None) -> DataFrame:
     """The dead-letter table's rows: raw text, lineage and rejected_at."""
-    return parsed.where(_rejected(parsed)).select("raw_value", *LINEAGE_COLUMNS, _clock(now).alias("rejected_at"))
+    return parsed.where(_rejected(parsed)).select("raw_value", *LINEAGE_COLUMNS, processing_time(now).alias("rejected_at"))
 
 
 def accepted_clean_events(accepted: DataFrame) -> DataFrame:
