@@ -100,12 +100,14 @@ def accepted_events(parsed: DataFrame, now: datetime | str | None = None) -> Dat
         utc_time_from_text(F.col(c)).alias(c) if c == "base_date_time" else F.col(c)
         for c in EVENT_FIELDS
     ]
-    return parsed.where(~_rejected(parsed)).select(*fields, *LINEAGE_COLUMNS, processing_time(now).alias("processed_at"))
+    accepted = parsed.where(~_rejected(parsed))
+    return accepted.select(*fields, *LINEAGE_COLUMNS, processing_time(now).alias("processed_at"))
 
 
 def rejected_events(parsed: DataFrame, now: datetime | str | None = None) -> DataFrame:
     """The dead-letter table's rows: raw text, lineage and rejected_at."""
-    return parsed.where(_rejected(parsed)).select("raw_value", *LINEAGE_COLUMNS, processing_time(now).alias("rejected_at"))
+    rejected = parsed.where(_rejected(parsed))
+    return rejected.select("raw_value", *LINEAGE_COLUMNS, processing_time(now).alias("rejected_at"))
 
 
 def accepted_clean_events(accepted: DataFrame) -> DataFrame:
