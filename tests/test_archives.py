@@ -217,3 +217,16 @@ def test_listing_of_a_real_zone(spark, work_dir):
     }
     days = archives.audit_archives(archives.archive_manifest(spark, "2024-01-01", "2024-01-03"), listing)
     assert [r.status for r in days.orderBy("date").collect()] == ["ok", "empty", "missing"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_plain_preference_same_with_and_without_broadcast(spark, tables_root, scale):
+    from tests.oracle import canonical
+    from vesselflow.plans.archive_queries import archive_lines
+
+    lines = archive_lines(spark, os.path.join(tables_root, scale))
+    broadcast = archives.prefer_plain_files(lines)
+    shuffled = archives.prefer_plain_files(lines, max_broadcast_files=0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "isFinalPlan=false" in plan
+    assert canonical(broadcast.collect()) == canonical(shuffled.collect())

@@ -97,11 +97,16 @@ def prefer_plain_files(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROA
 
     The set of plain file paths is small (one per day), so after a size check it
     is broadcast and the lines are filtered by an anti join without a shuffle.
+    Lines that are not compressed get a key no path can equal, one per file,
+    so that in a shuffled join (past the broadcast limit) they spread over the
+    partitions by file instead of all meeting in the partition of a NULL key.
     """
     path = F.col("file_path")
     plain_files = lines.select(path.alias("plain_path")).where(path.endswith(PLAIN_SUFFIX)).distinct()
     plain_files = broadcast_if_small(plain_files, max_broadcast_files)
-    sibling = F.when(path.endswith(ARCHIVE_SUFFIX), F.regexp_replace(path, r"\.zst$", ""))
+    sibling = F.when(path.endswith(ARCHIVE_SUFFIX), F.regexp_replace(path, r"\.zst$", "")).otherwise(
+        F.concat(F.lit("\u0000"), path)
+    )
     return (
         lines.withColumn("_sibling", sibling)
         .join(plain_files, F.col("_sibling") == F.col("plain_path"), "left_anti")
