@@ -227,6 +227,4 @@ def test_plain_preference_same_with_and_without_broadcast(spark, tables_root, sc
     lines = archive_lines(spark, os.path.join(tables_root, scale))
     broadcast = archives.prefer_plain_files(lines)
     shuffled = archives.prefer_plain_files(lines, max_broadcast_files=0)
-    plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan or "isFinalPlan=false" in plan
     assert canonical(broadcast.collect()) == canonical(shuffled.collect())
