@@ -24,19 +24,36 @@ INT_TEXT = r"^[+-]?[0-9]+$"
 INT, BIGINT, DOUBLE, TIMESTAMP, BOOLEAN, STRING = 1, 2, 4, 8, 16, 32
 
 
+# Characters a number or timestamp can start with.
+NUMERIC_START = list("0123456789+-.")
+# Words (any case) that read as a number or a boolean.
+SPECIAL_DOUBLES = ("nan", "infinity")
+BOOLEANS = ("true", "false")
+
+
 def value_kind(c: Column) -> Column:
-    """The narrowest kind one text value can be read as (0 for NULL)."""
-    return (
-        F.when(c.isNull(), F.lit(0))
-        .when(
-            c.rlike(INT_TEXT),
-            F.when(c.try_cast("int").isNotNull(), INT).when(c.try_cast("bigint").isNotNull(), BIGINT).otherwise(DOUBLE),
-        )
+    """The narrowest kind one text value can be read as (0 for NULL).
+
+    The first character picks the branch, so the regex and time-parse tests only
+    run on text that can be a number or a time, and only short words are
+    lower-cased: most free text is classified by one character test.
+    """
+    first = F.substring(c, 1, 1)
+    integer = F.when(c.try_cast("int").isNotNull(), INT).when(c.try_cast("bigint").isNotNull(), BIGINT)
+    numeric = (
+        F.when(c.rlike(INT_TEXT), integer.otherwise(DOUBLE))
         .when(c.rlike(FLOAT_TEXT), DOUBLE)
-        .when(F.lower(c).isin("true", "false"), BOOLEAN)
         .when(F.try_to_timestamp(c).isNotNull(), TIMESTAMP)
         .otherwise(STRING)
     )
+    short = F.length(c) <= 8
+    return (
+        F.when(c.isNull(), F.lit(0))
+        .when(first.isin(*NUMERIC_START), numeric)
+        .when(short & F.lower(c).isin(*SPECIAL_DOUBLES), DOUBLE)
+        .when(short & F.lower(c).isin(*BOOLEANS), BOOLEAN)
+        .otherwise(STRING)
+    )
 
 
 def kind_name(mask: Column) -> Column:
