@@ -59,9 +59,20 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     return decode_envelopes(records).drop("rejected")
 
 
+# White space as a blank payload may hold it (space, tab, line feed, vertical
+# tab, form feed, carriage return).
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def is_blank_text(text: Column) -> Column:
+    """Empty or only white space. Trimming stops at the first visible character
+    from each end, so a long payload costs no more than a short one."""
+    return F.btrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def is_blank_value(value: Column) -> Column:
     """The record has no payload: NULL, empty or only white space."""
-    return value.isNull() | value.cast("string").rlike(r"^\s*$")
+    return value.isNull() | is_blank_text(value.cast("string"))
 
 
 def route(records: DataFrame, policy: str = "malformed") -> DataFrame:
@@ -141,7 +152,7 @@ def rejection_reason(value: Column) -> Column:
     text = value.cast("string")
     return (
         F.when(value.isNull(), "missing")
-        .when(text.rlike(r"^\s*$"), "blank")
+        .when(is_blank_text(text), "blank")
         .when(~F.is_valid_utf8(text), "not_utf8")
         .when(F.json_object_keys(text).isNull(), "not_object")
         .otherwise("wrong_type")
