@@ -58,16 +58,15 @@ def read_archive_csv(
 
 
 def relative_path(full_path: Column, zone_root: str) -> Column:
-    """A file URI made relative to the zone root ('file:/x/raw/..' -> 'raw/..')."""
-    root = zone_root.rstrip("/")
-    # Spark reports file:/x for a local file:///x root; match on the path part only.
-    root_path = root.split(":", 1)[1].lstrip("/") if ":" in root else root.lstrip("/")
-    pattern = "^.*?" + _regex_escape(root_path) + "/"
-    return F.regexp_replace(full_path, pattern, "")
-
+    """A file URI made relative to the zone root ('file:/x/raw/..' -> 'raw/..').
 
-def _regex_escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+    Spark reports file:/x for a local file:///x root, so only the path part of
+    the root is matched; a substring search, not a regex, as it runs per line.
+    """
+    root = zone_root.rstrip("/")
+    root_path = (root.split(":", 1)[1] if ":" in root else root).lstrip("/") + "/"
+    start = F.instr(full_path, root_path)
+    return F.when(start > 0, full_path.substr(start + len(root_path), F.length(full_path))).otherwise(full_path)
 
 
 def year_folder_glob(zone_root: str, years: Iterable[int] = DEFAULT_YEARS) -> str:
