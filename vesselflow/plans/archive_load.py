@@ -51,8 +51,9 @@ def resolve_requests(requests: DataFrame, default_year: int = DEFAULT_YEAR) -> D
 def check_requests(resolved: DataFrame, listing: DataFrame) -> DataFrame:
     """Add status ('bad_date', 'missing', 'empty' or 'ok') and size_bytes, the
     listed length (NULL when missing or bad date), from the raw-zone listing."""
+    # The listing is metadata of known size (a small table, or a local relation),
+    # so Spark's planner broadcasts it by its statistics.
     files = listing.select(F.col("path").alias("_listed"), F.col("length").alias("size_bytes"))
-    files = broadcast_if_small(files)
     joined = resolved.join(files, resolved["path"] == files["_listed"], "left").drop("_listed")
     status = F.when(F.col("date").isNull(), "bad_date").otherwise(file_status(F.col("size_bytes")))
     return joined.withColumn("status", status)
@@ -73,7 +74,7 @@ def plan_outcomes(checked: DataFrame, already_landed: DataFrame, policy: str) ->
     already holds it; every later one gets the policy's outcome ('replaced',
     'skipped' or 'refused')."""
     repeat_word = POLICIES[policy]
-    present = broadcast_if_small(already_landed.select(F.col("date").alias("_present")))
+    present = already_landed.select(F.col("date").alias("_present"))
     order = Window.partitionBy("date").orderBy("requested_at", "run_id")
     usable = F.col("status") == "ok"
     staged = checked.withColumn("_rank", F.when(usable, F.row_number().over(order)))
