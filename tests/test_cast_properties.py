@@ -8,7 +8,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from vesselflow.functions.parsing import text_to_double, text_to_id
 

@@ -30,6 +30,7 @@ from vesselflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_sma
 DEFAULT_INLINE_LIMIT = 64
 DEFAULT_CELL_DEGREES = 1.0
 
+
 def boxes_containing(
     positions: DataFrame,
     boxes: DataFrame,
