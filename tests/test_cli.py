@@ -48,3 +48,16 @@ def test_recommended_settings_fill_only_unset_keys(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     ]
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_replay_day_shows_events_in_line_order(spark, work_dir, capsys):
+    # Archive text made up for the test: 12 lines, the third without any position key.
+    rows = [f"2000000{i:02d},2024-01-01 00:00:{i:02d},1.5,2.5,,,,V{i}" for i in range(12)]
+    rows[2] = ",2024-01-01 00:00:02,,,3,,,EMPTY"
+    write_zone(work_dir, {"raw/2024/ais-2024-01-01.csv.zst": DAY1.splitlines()[0] + "\n" + "\n".join(rows) + "\n"})
+    args = build_parser().parse_args(["replay-day", "--zone", work_dir, "--day", "2024-01-01", "--max-lines", "10"])
+    assert run(args, spark) == 0
+    printed = capsys.readouterr().out
+    seqs = [int(line.split("|")[1]) for line in printed.splitlines() if line.startswith("|") and line.split("|")[1].strip().isdigit()]
+    assert seqs == [1, 2, 4, 5, 6, 7, 8, 9, 10]
+    assert "200000003" in printed and "200000010" not in printed

@@ -5,6 +5,7 @@
     audit-days     check that every day of a range has a usable archive
     land-days      land requested days into the raw table by year and date
     latest         show the most recently processed accepted records
+    replay-day     publish the first lines of one day's archive as JSON events
 """
 
 from __future__ import annotations
@@ -52,6 +53,13 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--target", required=True, help="raw table folder, partitioned by year and date")
     p.add_argument("--if-exists", choices=["replace", "skip", "refuse"], default="replace")
 
+    p = sub.add_parser("replay-day", help="publish one day's archive as events")
+    p.add_argument("--zone", required=True)
+    p.add_argument("--day", default="2024-01-01", help="yyyy-MM-dd")
+    p.add_argument("--max-lines", type=int, default=10_000)
+    p.add_argument("--servers", help="Kafka bootstrap servers; without them the events are shown")
+    p.add_argument("--topic", default="ais-events")
+
     p = sub.add_parser("latest", help="show the latest accepted records")
     p.add_argument("--accepted", required=True)
     p.add_argument("-n", type=int, default=10)
@@ -117,6 +125,23 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         _, outcomes = run_landing(spark, requests, listing, lines, args.target, args.if_exists)
         outcomes.show(truncate=False)
         return 0
+    if args.command == "replay-day":
+        from pyspark.sql import functions as F
+
+        from vesselflow.operators.export import replay_events
+        from vesselflow.sinks import publish_kafka
+        from vesselflow.sources.archives import read_archive_csv
+
+        path = f"{args.zone.rstrip('/')}/raw/{args.day[:4]}/ais-{args.day}.csv.zst"
+        # A .zst file is not splittable, so it is read as one partition in line
+        # order and an increasing id taken right after the read is that order.
+        lines = read_archive_csv(spark, path, args.zone).withColumn("_line", F.monotonically_increasing_id())
+        events = replay_events(lines, args.max_lines, order=["_line"]).drop("_line")
+        if args.servers:
+            publish_kafka(events, args.servers, args.topic)
+        else:
+            events.orderBy("seq").show(args.max_lines, truncate=False)
+        return 0
     if args.command == "latest":
         from vesselflow.operators.inspection import latest_records_sql, register_view
         from vesselflow.sources.tables import read_table
