@@ -9,9 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from vesselflow.sources.kafka import DEFAULT_TOPIC
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write df as a Parquet table, replacing whatever the folder held before."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
+    """Write df as a Parquet table, replacing whatever the folder held before.
+    max_records_per_file caps file sizes when a task holds very many rows."""
+    writer = df.write.mode("overwrite")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer.parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], replace_partitions: bool) -> None:
