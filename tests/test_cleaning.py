@@ -183,3 +183,19 @@ def test_each_cast_is_evaluated_once(spark, tables_root):
     assert plan.count("RLIKE(") == 6
     # A filter on a pass-through column still reaches the Parquet scan.
     assert "StringStartsWith(file_path,raw/2024/)" in plan
+
+
+def test_batch_job_plan_never_shuffles_the_lines(spark, tables_root):
+    import re
+
+    from vesselflow.plans.batch_cleaning import select_batch_input
+
+    root = os.path.join(tables_root, "sf0.001")
+    df = cleaning.clean_positions(select_batch_input(archive_queries.archive_lines(spark, root)))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    exchanges = re.findall(r"(?<!Broadcast)Exchange (\w+)\(([^)]*)\)", final)
+    # Only the distinct set of plain file paths is shuffled (and then broadcast).
+    assert exchanges and all(kind == "hashpartitioning" and "plain_path" in keys for kind, keys in exchanges)
+    assert "BroadcastHashJoin" in final and "Python" not in final
