@@ -17,7 +17,7 @@ from vesselflow.operators import cleaning
 from vesselflow.operators.boxes import boxes_containing
 from vesselflow.operators.export import export_events, replay_events
 from vesselflow.operators.inference import infer_text_types
-from vesselflow.plans.archive_load import landed_table, run_landing
+from vesselflow.plans.archive_load import check_requests, landed_table, resolve_requests, run_landing
 from vesselflow.plans.workspace import new_work_dir
 from vesselflow.schemas import ARCHIVE_COLUMNS
 from vesselflow.sinks import kafka_records
@@ -141,3 +141,27 @@ def archive_positions_in_boxes(spark: SparkSession, root: str) -> DataFrame:
         "file_path", "mmsi", "base_date_time", "latitude", "longitude", "sog", "cog"
     )
     return boxes_containing(clean, load_table(spark, root, "watch_boxes"))
+
+
+def archive_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per load request: the day, its archive file and status, and for a usable
+    file how many lines it lands and how many of them pass the cleaning rules.
+
+    The per-file counts are one partial aggregate over the lines; the join with
+    the requests (one row per request) is between two small sides.
+    """
+    checked = check_requests(
+        resolve_requests(load_table(spark, root, "archive_requests")), load_table(spark, root, "archive_files")
+    )
+    per_file = cleaning.cleaning_counts_by_file(archive_lines(spark, root))
+    joined = checked.join(per_file, checked["path"] == per_file["file_path"], "left")
+    usable = F.col("status") == "ok"
+    return joined.select(
+        "run_id",
+        "date",
+        "path",
+        "status",
+        F.when(usable, F.coalesce(F.col("input_records"), F.lit(0))).alias("landed_lines"),
+        F.when(usable, F.coalesce(F.col("clean_records"), F.lit(0))).alias("clean_lines"),
+        F.when(usable, F.coalesce(F.col("removed_records"), F.lit(0))).alias("removed_lines"),
+    )
