@@ -20,6 +20,7 @@ from vesselflow.config import session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser of the command-line jobs."""
     parser = argparse.ArgumentParser(
         prog="vesselflow", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
@@ -67,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> int:
+    """Run one parsed command on a session; returns the exit status."""
     if args.command == "batch-clean":
         from vesselflow.plans.batch_cleaning import run_batch_cleaning_csv
 
@@ -153,6 +155,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the command on a session, stop the session."""
     args = build_parser().parse_args(argv)
     spark = session(f"vesselflow {args.command}")
     try:

@@ -28,6 +28,8 @@ from vesselflow.sources.archives import (
 
 @dataclass(frozen=True)
 class CleaningReport:
+    """The counts of one batch run: lines read and lines kept."""
+
     input_records: int
     clean_records: int
 

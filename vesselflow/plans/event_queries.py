@@ -14,6 +14,7 @@ ACCEPTED_VIEW = "ais"
 
 
 def kafka_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """The stored Kafka records of the events topic."""
     return load_table(spark, root, "kafka_records")
 
 

@@ -23,6 +23,8 @@ from vesselflow.streaming.ingest import AVAILABLE_NOW, IngestQueries, start_clea
 
 @dataclass(frozen=True)
 class IngestFolders:
+    """Sink and checkpoint folders of one ingestion job."""
+
     accepted: str
     rejected: str
     checkpoints: str

@@ -8,6 +8,7 @@ from vesselflow.fs import is_directory
 
 
 def table_path(root: str, name: str) -> str:
+    """<root>/<name>.parquet."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
