@@ -137,9 +137,9 @@ def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_positions_in_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Clean archive positions inside any watch box, each once with its box ids."""
-    clean = cleaning.clean_positions(archive_lines(spark, root)).select(
-        "file_path", "mmsi", "base_date_time", "latitude", "longitude", "sog", "cog"
-    )
+    # Only the reported columns are read and cast.
+    columns = ["file_path", "mmsi", "base_date_time", "latitude", "longitude", "sog", "cog"]
+    clean = cleaning.clean_positions(archive_lines(spark, root).select(*columns))
     return boxes_containing(clean, load_table(spark, root, "watch_boxes"))
 
 
