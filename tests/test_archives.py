@@ -228,3 +228,16 @@ def test_plain_preference_same_with_and_without_broadcast(spark, tables_root, sc
     broadcast = archives.prefer_plain_files(lines)
     shuffled = archives.prefer_plain_files(lines, max_broadcast_files=0)
     assert canonical(broadcast.collect()) == canonical(shuffled.collect())
+
+
+def test_truncated_archive_passes_audit_and_fails_scan(spark, work_dir):
+    write_zone(work_dir, {"raw/2024/ais-2024-01-01.csv.zst": DAY1 * 50})
+    path = os.path.join(work_dir, "raw/2024/ais-2024-01-01.csv.zst")
+    with open(path, "rb") as fh:
+        data = fh.read()
+    with open(path, "wb") as fh:
+        fh.write(data[: len(data) // 2])  # cut off, as by an interrupted copy
+    listing = archives.list_zone(spark, work_dir)
+    assert [r.status for r in archives.audit_listing(listing).collect()] == ["ok"]
+    with pytest.raises(Exception):
+        archives.read_archive_csv(spark, path, work_dir).collect()
