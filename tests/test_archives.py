@@ -241,3 +241,17 @@ def test_truncated_archive_passes_audit_and_fails_scan(spark, work_dir):
     assert [r.status for r in archives.audit_listing(listing).collect()] == ["ok"]
     with pytest.raises(Exception):
         archives.read_archive_csv(spark, path, work_dir).collect()
+
+
+def test_choose_day_files_from_listing():
+    listing = [
+        ("raw/2024/ais-2024-01-01.csv", 10, 0), ("raw/2024/ais-2024-01-01.csv.zst", 8, 0),
+        ("raw/2024/ais-2024-01-02.csv", 0, 0), ("raw/2024/ais-2024-01-02.csv.zst", 8, 0),
+        ("raw/2024/ais-2024-01-03.csv.zst", 8, 0), ("raw/2024/_SUCCESS", 0, 0), ("raw/2024/notes.txt", 3, 0),
+    ]
+    assert archives.choose_day_files(listing) == [
+        "raw/2024/ais-2024-01-01.csv",
+        "raw/2024/ais-2024-01-02.csv",
+        "raw/2024/ais-2024-01-02.csv.zst",
+        "raw/2024/ais-2024-01-03.csv.zst",
+    ]

@@ -113,6 +113,21 @@ def prefer_plain_files(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROA
     )
 
 
+def choose_day_files(listing: list[tuple[str, int, int]]) -> list[str]:
+    """From a file listing (path, length, ...), the archive files to read so that
+    each day is read once: a .csv.zst file is skipped when the plain .csv of the
+    same folder and name is listed with content. Deciding on the listing means
+    the skipped copy is never decompressed. Other names are not archives."""
+    plain = {path for path, length, *_ in listing if path.endswith(PLAIN_SUFFIX) and length > 0}
+    chosen = []
+    for path, length, *_ in listing:
+        if path.endswith(PLAIN_SUFFIX):
+            chosen.append(path)
+        elif path.endswith(ARCHIVE_SUFFIX) and path[: -len(".zst")] not in plain:
+            chosen.append(path)
+    return sorted(chosen)
+
+
 def archive_manifest(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per day of [start, end]: (date, year, file_name, path) of the day's
     compressed archive. The year folder is always the day's own year."""
