@@ -251,7 +251,6 @@ def test_choose_day_files_from_listing():
     ]
     assert archives.choose_day_files(listing) == [
         "raw/2024/ais-2024-01-01.csv",
-        "raw/2024/ais-2024-01-02.csv",
         "raw/2024/ais-2024-01-02.csv.zst",
         "raw/2024/ais-2024-01-03.csv.zst",
     ]

@@ -117,10 +117,13 @@ def choose_day_files(listing: list[tuple[str, int, int]]) -> list[str]:
     """From a file listing (path, length, ...), the archive files to read so that
     each day is read once: a .csv.zst file is skipped when the plain .csv of the
     same folder and name is listed with content. Deciding on the listing means
-    the skipped copy is never decompressed. Other names are not archives."""
+    the skipped copy is never decompressed. Zero-byte files hold no lines and
+    other names are not archives; neither is read."""
     plain = {path for path, length, *_ in listing if path.endswith(PLAIN_SUFFIX) and length > 0}
     chosen = []
     for path, length, *_ in listing:
+        if length == 0:
+            continue  # no lines to read
         if path.endswith(PLAIN_SUFFIX):
             chosen.append(path)
         elif path.endswith(ARCHIVE_SUFFIX) and path[: -len(".zst")] not in plain:
