@@ -17,7 +17,7 @@ from vesselflow.streaming.guard import SinkCheckpointMismatch, check_sink_checkp
 @pytest.mark.parametrize(
     "root, full, want",
     [
-        ("hdfs://namenode:9000/maritime", "hdfs://namenode:9000/maritime/raw/2024/a.csv", "raw/2024/a.csv"),
+        ("hdfs://namenode:9000/data/ais", "hdfs://namenode:9000/data/ais/raw/2024/a.csv", "raw/2024/a.csv"),
         ("s3a://bucket/zone/", "s3a://bucket/zone/raw/2025/b.csv.zst", "raw/2025/b.csv.zst"),
         ("file:///tmp/z", "file:/tmp/z/raw/2024/c.csv", "raw/2024/c.csv"),
         ("/tmp/z", "file:/tmp/z/raw/2024/d.csv", "raw/2024/d.csv"),
