@@ -56,13 +56,14 @@ def parse_payload(value: Column | str = "value") -> Column:
     return F.from_json(v.cast("string"), EVENT_PARSE_SCHEMA, PARSE_OPTIONS)
 
 
-def is_malformed(parsed: Column, value: Column) -> Column:
-    """The malformed rule on a parse_payload result and its source bytes."""
+def is_malformed(parsed: Column, value: Column, utf8: Column | None = None) -> Column:
+    """The malformed rule on a parse_payload result and its source bytes; utf8
+    may give is_utf8(value) when it is already computed."""
     bdt = parsed.getField("base_date_time")
     bad_time_type = bdt.isNotNull() & ~F.schema_of_variant(bdt).isin("STRING", "VOID")
     return (
         value.isNull()
-        | ~is_utf8(value)
+        | ~(is_utf8(value) if utf8 is None else utf8)
         | parsed.isNull()
         | parsed.getField(CORRUPT_RECORD).isNotNull()
         | bad_time_type

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions.json_events import is_malformed, parse_payload, payload_fields
-from vesselflow.functions.parsing import payload_text, utc_time_from_text
+from vesselflow.functions.parsing import is_utf8, payload_text, utc_time_from_text
 from vesselflow.functions.rules import usable_position
 from vesselflow.operators.evaluation import with_computed
 from vesselflow.schemas import EVENT_FIELDS, LINEAGE_COLUMNS
@@ -36,8 +36,10 @@ def decode_envelopes(records: DataFrame, policy: str = "malformed") -> DataFrame
     if policy not in POLICIES:
         raise ValueError(f"unknown routing policy {policy!r}; expected one of {POLICIES}")
     value = F.col("value")
-    staged = with_computed(records.select(*LINEAGE_COLUMNS, value), {"_parsed": parse_payload(value)})
-    malformed = is_malformed(F.col("_parsed"), value)
+    staged = with_computed(
+        records.select(*LINEAGE_COLUMNS, value), {"_parsed": parse_payload(value), "_utf8": is_utf8(value)}
+    )
+    malformed = is_malformed(F.col("_parsed"), value, F.col("_utf8"))
     rejected = malformed if policy == "malformed" else is_blank_value(value)
     return staged.select(
         *LINEAGE_COLUMNS,
