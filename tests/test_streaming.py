@@ -212,3 +212,13 @@ def test_routed_ingest_equals_two_sinks(spark, work_dir):
     assert rej.where("offset < 30").select("offset").exceptAll(read_table(spark, job.rejected).select("offset")).count() == 0
     plan = acc._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(route" in plan
+
+
+def test_ingest_handles_stop_on_leaving_a_block(spark, work_dir):
+    job = Job(spark, work_dir)
+    job.arrive(make_records(spark, 0, 4))
+    with start_ingest(read_envelope_files(spark, job.landing), job.accepted, job.rejected, job.checkpoints) as handles:
+        for q in handles.queries.values():
+            q.processAllAvailable()
+    assert not handles.accepted.isActive and not handles.rejected.isActive
+    assert len(job.keys()) == 4

@@ -34,7 +34,8 @@ AVAILABLE_NOW = {"availableNow": True}
 
 @dataclass
 class IngestQueries:
-    """The running sink queries of one ingestion job."""
+    """The running sink queries of one ingestion job; as a context manager it
+    stops them on leaving the block."""
 
     queries: dict[str, StreamingQuery]
 
@@ -46,6 +47,12 @@ class IngestQueries:
     def rejected(self) -> StreamingQuery:
         return self.queries["rejected"]
 
+    def __enter__(self) -> "IngestQueries":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.stop()
+
     def stop(self) -> None:
         """Stop every sink query that is still running. The session stays open."""
         for q in self.queries.values():
