@@ -151,3 +151,16 @@ def stream_wait_and_stop(spark: SparkSession, root: str) -> DataFrame:
         input_rows = sum(int(p.get("numInputRows", 0)) for p in progress)
         rows.append((name, bool(query.isActive), batches, input_rows, read_table(spark, path).count()))
     return spark.createDataFrame(rows, WAIT_SCHEMA)
+
+
+def stream_routed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The single-pass ingestion (one parse per record, one sink partitioned by
+    route), read back as (topic, partition, offset, route) for every record."""
+    from vesselflow.streaming.routed import start_routed_ingest
+
+    base = new_work_dir(spark, "routed")
+    query = start_routed_ingest(kafka_stream(spark, root), f"{base}/table", f"{base}/checkpoint", AVAILABLE_NOW)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_table(spark, f"{base}/table").select("topic", "partition", "offset", "route")
