@@ -105,11 +105,3 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * BASE + hashes[k : k + n]
     return mixed(total)
-
-
-def windows_inside(offsets: np.ndarray, size: int, n: int) -> np.ndarray:
-    """For the n windows of a batch, whether each lies within one text."""
-    inside = np.ones(n, bool)
-    for end in offsets[1:-1]:
-        inside[max(0, end - size + 1) : end] = False
-    return inside
