@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vesselflow.llm import contamination, host_quality, mixing, secrets, token_counts
+from vesselflow.llm import (
+    contamination, host_quality, html_text, language_model, mixing, near_duplicates, repeats, secrets, token_counts, warc,
+)
+from vesselflow.plans.workspace import discard, new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -39,3 +43,33 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """The secrets in each document."""
     return secrets.secret_spans(_table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """What WARC archives of all pages hold for each page, read back from them."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), folder, date="2024-01-01T00:00:00Z")
+    records = warc.read_archives(spark, folder)
+    discard(spark, folder)
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is under a model of the corpus."""
+    return language_model.score_texts(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that stand elsewhere, too."""
+    return repeats.without_repeats(_table(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"))
