@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from vesselflow.fs import list_partitions
+from vesselflow.fs import list_partitions, path_exists
 from vesselflow.operators.boxes import within_boxes
+from vesselflow.plans.workspace import discard, new_work_dir, work_dirs
 from vesselflow.sources.archives import relative_path
 from vesselflow.streaming.guard import SinkCheckpointMismatch, check_sink_checkpoint
 
@@ -75,3 +76,13 @@ def test_within_boxes_keeps_columns(spark):
     out = within_boxes(points, boxes)
     assert out.columns == ["pid", "latitude", "longitude"]
     assert [r.pid for r in out.collect()] == [1]
+
+
+def test_only_own_work_folders_can_be_discarded(spark, work_dir):
+    path = new_work_dir(spark, "sample")
+    spark.range(3).write.parquet(path)
+    assert path in work_dirs()
+    discard(spark, path)
+    assert not path_exists(spark, path) and path not in work_dirs()
+    with pytest.raises(ValueError):
+        discard(spark, work_dir)

@@ -21,6 +21,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. For folders that the caller made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, p = _fs(spark, folder)

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from vesselflow.fs import remove_tree
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder. A folder named only in the
@@ -35,6 +37,27 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders handed out in this process, which alone discard() may remove.
+_handed_out: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unused folder path under the shared root, for one run of a job."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unused folder path under the shared root, for one run of a job. Jobs
+    that return a table over the folder leave it in place; discard() frees it once the
+    result has been used."""
+    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _handed_out.add(path)
+    return path
+
+
+def work_dirs() -> list[str]:
+    """The folders handed out in this process and not discarded yet."""
+    return sorted(_handed_out)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that new_work_dir() handed out in this process."""
+    if path not in _handed_out:
+        raise ValueError(f"{path} is no work folder of this process")
+    remove_tree(spark, path)
+    _handed_out.remove(path)
