@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.llm.words import SPACES, hash_windows, hash_words
+from vesselflow.llm.words import SPACES, HashSet, hash_windows, hash_words
 
 WINDOW = 5
 PUNCTUATION = b"!\"#$&'()*+,-/:;<=>?@[\\]^_`{|}~."
@@ -41,27 +41,13 @@ WINDOWS = "id long, at long, named boolean, hash long, size long, slots array<st
 SLOTS = pa.list_(pa.struct([("place", pa.int32()), ("kind", pa.int32()), ("value", pa.int64())]))
 
 
-class Wanted:
-    """A set of hashes that arrays of hashes are looked up in."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes, self.tops = np.sort(hashes), np.zeros(1 << 22, bool)
-        self.tops[self.hashes >> np.uint64(42)] = True
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The places of those that are in the set."""
-        at = np.flatnonzero(self.tops[hashes >> np.uint64(42)])
-        spot = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
-        return at[self.hashes[spot] == hashes[at]]
-
-
-def template_windows(batches: Iterator[pa.RecordBatch], wanted: Wanted | None = None) -> Iterator[pa.RecordBatch]:
+def template_windows(batches: Iterator[pa.RecordBatch], wanted: HashSet | None = None) -> Iterator[pa.RecordBatch]:
     """For texts with an id, the windows of their templates (only wanted ones, if given):
     the place of the first word, the hash, the number of windows in the text, and the
     value hash of every placeholder by its place in the window. Each text has two
     templates: one with names as placeholders (named), and one with names as plain
     words, which also matches where capitals are lost or everything is in capitals."""
-    units = Wanted(hash_words(pa.array([" ".join(UNITS)]), fold=True).hashes)
+    units = HashSet(hash_words(pa.array([" ".join(UNITS)]), fold=True).hashes)
     for batch in batches:
         words = hash_words(batch.column(1), SPACES + PUNCTUATION, fold=True)
         if not len(words.starts):
@@ -104,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
         wanted = docs.sparkSession.sparkContext.broadcast(found)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return template_windows(batches, None if wanted is None else Wanted(wanted.value))
+        return template_windows(batches, None if wanted is None else HashSet(wanted.value))
 
     hits = as_id(docs, "doc_id").mapInArrow(search, WINDOWS).select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("doc_slots"))
     items = items.select(F.col("id").alias("item_id"), "at", "named", "hash", "size", "slots")

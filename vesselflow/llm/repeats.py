@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.llm.near_duplicates import runs
-from vesselflow.llm.words import BASE, INVERSE, mixed, powers, text_bytes
+from vesselflow.llm.words import BASE, INVERSE, HashSet, mixed, powers, text_bytes
 from vesselflow.operators.sizing import broadcast_if_small
 from vesselflow.plans.workspace import discard, new_work_dir
 
@@ -41,6 +41,7 @@ GRAM = 73
 REACH = 128  # grams in a stretch of LEAST bytes; a power of 2
 BEFORE = REACH - 1  # bytes before an anchor that stretches around it can reach
 PIECE = 1 << 18  # bytes that are searched for anchors at once
+MOST_GRAMS = 8_000_000  # repeated grams that workers hold (8 bytes each)
 TOGETHER = 2000  # surroundings that one suffix array takes in; larger groups are split by hash
 
 _values = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -89,20 +90,43 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
         yield at + low, grams[at], around
 
 
-ANCHOR = "doc long, at long, start long, end long, gram long, around long"
+def repeated_grams(texts: DataFrame) -> DataFrame:
+    """The gram hashes of all anchors that occur more than once."""
 
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, found, _ in find_anchors(*text_bytes(batch.column(0))):
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["gram"])
 
-def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        for at, gram, around in find_anchors(data, offsets):
-            text = np.searchsorted(offsets, at, "right") - 1
-            first, size = offsets[text], np.diff(offsets)[text] - 1
-            own = at - first
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(text)), pa.array(own), pa.array(np.maximum(own - BEFORE, 0)), pa.array(np.minimum(own + LEAST, size)),
-                pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)),
-            ], names=["doc", "at", "start", "end", "gram", "around"])
+    counts = texts.select("text").mapInArrow(grams, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
+    return counts.where("n > 1").select("gram").checkpoint()
+
+
+def repeated_anchors(texts: DataFrame) -> DataFrame:
+    """doc, at, end (of the surroundings), gram and around of each anchor whose gram occurs
+    more than once. Workers get the set of these grams to skip all others, unless it is
+    too large for that and a join has to do it."""
+    repeated = repeated_grams(texts)
+    few = repeated.count() <= MOST_GRAMS
+    wanted = texts.sparkSession.sparkContext.broadcast(repeated.toArrow().column(0).to_numpy().view(np.uint64)) if few else None
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = HashSet(wanted.value) if few else None
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            for at, gram, around in find_anchors(data, offsets):
+                if few:
+                    here = chosen.find(gram)
+                    at, gram, around = at[here], gram[here], around[here]
+                text = np.searchsorted(offsets, at, "right") - 1
+                own, size = at - offsets[text], np.diff(offsets)[text] - 1
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(text)), pa.array(own, pa.int32()), pa.array(np.minimum(own + LEAST, size), pa.int32()),
+                    pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)),
+                ], names=["doc", "at", "end", "gram", "around"])
+
+    found = texts.select("doc", "text").mapInArrow(anchors, "doc long, at int, end int, gram long, around long")
+    return found if few else found.join(repeated, "gram", "left_semi")
 
 
 class Side(NamedTuple):
@@ -122,10 +146,10 @@ class Side(NamedTuple):
 
 
 def maximal_repeats(segments: list[tuple[bytes, int]]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """The repeats of at least LEAST bytes around an anchor that all segments share, given
-    each segment's bytes and the anchor's place in it: for each set of segments that agree
-    up to the same place to the right, the bytes to the right of the anchor and the members
-    that agree far enough to the left, each with the number of bytes to the left."""
+    """The repeats of at least LEAST bytes around a gram that all segments share, given each
+    segment's bytes without the gram and the gram's place in it: for each set of segments
+    that agree up to the same place behind the gram, the bytes behind it and the members
+    that agree far enough before it, each with the number of bytes before it."""
     right = [Side.of(data[at:]) for data, at in segments]
     left = [Side.of(data[:at][::-1]) for data, at in segments]
     suffixes = sorted(range(len(segments)), key=lambda i: right[i].data)
@@ -139,14 +163,14 @@ def maximal_repeats(segments: list[tuple[bytes, int]]) -> Iterator[tuple[int, li
             length, begin = opened.pop()
             members = sorted(suffixes[begin:i], key=place.__getitem__)
             reach = [0, *(left[a].shared(left[b]) for a, b in zip(members, members[1:])), 0]
-            found = [(m, far) for m, far in zip(members, map(max, reach, reach[1:])) if far + length >= LEAST]
+            found = [(m, far) for m, far in zip(members, map(max, reach, reach[1:])) if far + length >= BEFORE]
             if found:
                 yield length, found
         if prefix >= 0 and (not opened or opened[-1][0] < prefix):
             opened.append((prefix, begin))
 
 
-SEGMENT = "gram long, around long, anchor int, segment binary"
+SEGMENT = "key long, around long, anchor int, segment binary"
 COVERED = "gram long, around long, spans array<struct<start:int,end:int>>"
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -175,7 +199,7 @@ def repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         covered: dict[int, list[tuple[int, int]]] = {}
         for length, members in maximal_repeats(list(zip(segment, anchor))):
             for member, far in members:
-                covered.setdefault(member, []).append((anchor[member] - far, anchor[member] + length))
+                covered.setdefault(member, []).append((-far, GRAM + length))
         found += [(key[k], around[k], [{"start": s, "end": e} for s, e in _merged(v)]) for k, v in covered.items()]
         if len(found) > 5000:
             yield batch_of(found)
@@ -184,15 +208,36 @@ def repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every stretch of LEAST bytes in the surroundings, with its place. The place
-    of the anchor counts, too, as a stretch can lie around several anchors."""
+    """For every stretch of LEAST bytes in the surroundings, where it begins before the gram,
+    and a hash of both. (Without the gram, BEFORE bytes are left of it.)"""
     for batch in batches:
         for row in batch.to_pylist():
             data = np.frombuffer(row["segment"], np.uint8)
-            start = np.arange(len(data) - LEAST + 1)
-            hashes = Rolling(data)(start, start + LEAST) ^ mixed((start - row["anchor"]).astype(np.uint64))
-            same = lambda key: pa.array(np.full(len(start), row[key]))
-            yield pa.RecordBatch.from_arrays([same("gram"), same("around"), pa.array(start), pa.array(hashes.view(np.int64))], names=["gram", "around", "start", "hash"])
+            place = np.arange(len(data) - BEFORE + 1)
+            start = place - row["anchor"]
+            hashes = Rolling(data)(place, place + BEFORE) ^ mixed(start.astype(np.uint64)) ^ np.int64(row["key"]).astype(np.uint64)
+            same = lambda name: pa.array(np.full(len(start), row[name]))
+            yield pa.RecordBatch.from_arrays(
+                [same("key"), same("around"), pa.array(start, pa.int32()), pa.array(hashes.view(np.int64))], names=["gram", "around", "start", "hash"])
+
+
+def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text, cuts in zip(batch.column(0), batch.column(1)):
+            data, cuts = text.as_py().encode(), cuts.as_py()
+            starts = [max(0, c["at"] - BEFORE) for c in cuts]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([c["gram"] for c in cuts], pa.int64()), pa.array([c["around"] for c in cuts], pa.int64()),
+                pa.array([c["at"] - start for c, start in zip(cuts, starts)], pa.int32()),
+                pa.array([data[start : c["at"]] + data[c["at"] + GRAM : c["end"]] for c, start in zip(cuts, starts)], pa.binary()),
+            ], names=["key", "around", "anchor", "segment"])
+
+
+def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        merged = [_merged([(s["start"], s["end"]) for spans in row for s in spans]) for row in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([[{"start": s, "end": e} for s, e in row] for row in merged], SPANS)], names=["doc", "runs"])
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
@@ -200,54 +245,31 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     a repeat. texts has columns doc, a number for each different text, and text."""
     spark = texts.sparkSession
     folder = new_work_dir(spark, "anchors")
-    texts.mapInArrow(anchors, ANCHOR).write.parquet(folder)
+    repeated_anchors(texts).write.parquet(folder)
     found = spark.read.parquet(folder)
 
-    repeated = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike")).where("n > 1")
-    found = found.join(repeated.drop("n"), "gram")
-    whole = found.where("alike").select("doc", F.array(F.struct(F.col("start").cast("int"), F.col("end").cast("int"))).alias("spans"))
-
-    # Of equal surroundings, one stands for all. It is a repeat by itself if there are more.
-    unlike = found.where(~F.col("alike")).drop("alike")
-    kinds = unlike.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "end", "at")).alias("one")).checkpoint()
-    several = kinds.groupBy("gram").agg(F.count("*").alias("kinds"))
-    wanted = kinds.groupBy("one.doc").agg(F.collect_list(F.struct("gram", "around", "one.start", "one.end", "one.at")).alias("cuts"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, cuts in zip(batch.column(0), batch.column(1)):
-                data = text.as_py().encode()
-                rows += [(c["gram"], c["around"], c["at"] - c["start"], data[c["start"] : c["end"]]) for c in cuts.as_py()]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                pa.array([r[2] for r in rows], pa.int32()), pa.array([r[3] for r in rows], pa.binary()),
-            ], names=["gram", "around", "anchor", "segment"])
-
-    segments = texts.join(broadcast_if_small(wanted.checkpoint()), "doc").select("text", "cuts").mapInArrow(cut, SEGMENT)
-    segments = segments.dropDuplicates(["gram", "around"]).join(several, "gram").checkpoint()
-
-    grouped = segments.where(F.col("kinds") <= TOGETHER).select(F.col("gram").alias("key"), "around", "anchor", "segment")
-    in_groups = grouped.repartition("key").sortWithinPartitions("key").mapInArrow(repeats_in_groups, COVERED)
-    single = segments.where(F.col("kinds") > TOGETHER).mapInArrow(stretches, "gram long, around long, start long, hash long")
-    again = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    split = single.join(again, "hash").groupBy("gram", "around").agg(F.collect_set(F.struct(
-        F.col("start").cast("int").alias("start"), (F.col("start") + LEAST).cast("int").alias("end"))).alias("spans"))
-    covered = in_groups.union(split)
-
-    own_spans = F.transform("spans", lambda s: F.struct((F.col("start") + s["start"]).cast("int"), (F.col("start") + s["end"]).cast("int")))
-    parts = unlike.join(covered, ["gram", "around"]).select("doc", own_spans.alias("spans"))
-    copies = unlike.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
-    copies = copies.select("doc", F.array(F.struct(F.col("start").cast("int"), F.col("end").cast("int"))).alias("spans"))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = [_merged([(s[0], s[1]) for spans in row for s in map(lambda d: tuple(d.values()), spans)]) for row in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([[{"start": s, "end": e} for s, e in row] for row in merged], SPANS)], names=["doc", "runs"])
-
-    every = whole.union(parts).union(copies).groupBy("doc").agg(F.collect_list("spans").alias("spans"))
-    result = every.mapInArrow(merge, "doc long, runs array<struct<start:int,end:int>>").checkpoint()
+    # Of equal surroundings, one stands for all. If there are more, it is a repeat as a whole.
+    kinds = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at", "end")).alias("one")).checkpoint()
+    several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = kinds.select("gram", "around", "one").join(several, "gram")
+
+    def segments(wanted: DataFrame) -> DataFrame:
+        cuts = wanted.groupBy("one.doc").agg(F.collect_list(F.struct("gram", "around", "one.at", "one.end")).alias("cuts")).checkpoint()
+        return texts.join(broadcast_if_small(cuts), "doc").select("text", "cuts").mapInArrow(cut_segments, SEGMENT)
+
+    grouped = segments(wanted.where(F.col("kinds") <= TOGETHER)).repartition("key").sortWithinPartitions("key")
+    hashed = segments(wanted.where(F.col("kinds") > TOGETHER)).mapInArrow(stretches, "gram long, around long, start int, hash long").checkpoint()
+    again = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    split = hashed.join(again, "hash").groupBy("gram", "around").agg(F.collect_set(
+        F.struct("start", (F.col("start") + LEAST).alias("end"))).alias("spans"))
+    whole = kinds.where("n > 1").select("gram", "around", F.array(F.struct(
+        (-F.least(F.lit(BEFORE), "one.at")).alias("start"), (F.col("one.end") - F.col("one.at")).alias("end"))).alias("spans"))
+    covered = grouped.mapInArrow(repeats_in_groups, COVERED).union(split).union(whole)
+
+    spans = F.transform("spans", lambda s: F.struct((F.col("at") + s["start"]).alias("start"), (F.col("at") + s["end"]).alias("end")))
+    spans = found.select("gram", "around", "doc", "at").join(covered, ["gram", "around"]).select("doc", spans.alias("spans"))
+    runs_of = spans.groupBy("doc").agg(F.collect_list("spans").alias("spans")).mapInArrow(merge_spans, "doc long, runs array<struct<start:int,end:int>>")
+    result = runs_of.checkpoint()
     discard(spark, folder)
     return result
 

@@ -105,3 +105,19 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * BASE + hashes[k : k + n]
     return mixed(total)
+
+
+class HashSet:
+    """A set of hashes that arrays of hashes are looked up in."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.tops = np.sort(hashes), np.zeros(1 << 22, bool)
+        self.tops[self.hashes >> np.uint64(42)] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of those that are in the set."""
+        if not len(self.hashes):
+            return np.zeros(0, np.int64)
+        at = np.flatnonzero(self.tops[hashes >> np.uint64(42)])
+        spot = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        return at[self.hashes[spot] == hashes[at]]
