@@ -171,7 +171,7 @@ def maximal_repeats(segments: list[tuple[bytes, int]]) -> Iterator[tuple[int, li
 
 
 SEGMENT = "key long, around long, anchor int, segment binary"
-COVERED = "gram long, around long, spans array<struct<start:int,end:int>>"
+COVERED = "gram long, around long, start int, end int"
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -188,19 +188,19 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What repeats cover in each of the surroundings, sorted by key, of equal grams."""
 
-    def batch_of(found: list[tuple[int, int, list]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], SPANS),
-        ], names=["gram", "around", "spans"])
+    def batch_of(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], names=["gram", "around", "start", "end"])
 
-    found: list[tuple[int, int, list]] = []
+    found: list[tuple[int, int, int, int]] = []
     for group in runs(batches):
         key, around, anchor, segment = (group[name].to_pylist() for name in ("key", "around", "anchor", "segment"))
         covered: dict[int, list[tuple[int, int]]] = {}
         for length, members in maximal_repeats(list(zip(segment, anchor))):
             for member, far in members:
                 covered.setdefault(member, []).append((-far, GRAM + length))
-        found += [(key[k], around[k], [{"start": s, "end": e} for s, e in _merged(v)]) for k, v in covered.items()]
+        found += [(key[k], around[k], *span) for k, spans in covered.items() for span in _merged(spans)]
         if len(found) > 5000:
             yield batch_of(found)
             found = []
@@ -234,8 +234,9 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The union of each text's spans, which come as start * 2**32 + end."""
     for batch in batches:
-        merged = [_merged([(s["start"], s["end"]) for spans in row for s in spans]) for row in batch.column(1).to_pylist()]
+        merged = [_merged([(span >> 32, span & 0xFFFFFFFF) for span in spans]) for spans in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([[{"start": s, "end": e} for s, e in row] for row in merged], SPANS)], names=["doc", "runs"])
 
@@ -260,15 +261,15 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     grouped = segments(wanted.where(F.col("kinds") <= TOGETHER)).repartition("key").sortWithinPartitions("key")
     hashed = segments(wanted.where(F.col("kinds") > TOGETHER)).mapInArrow(stretches, "gram long, around long, start int, hash long").checkpoint()
     again = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    split = hashed.join(again, "hash").groupBy("gram", "around").agg(F.collect_set(
-        F.struct("start", (F.col("start") + LEAST).alias("end"))).alias("spans"))
-    whole = kinds.where("n > 1").select("gram", "around", F.array(F.struct(
-        (-F.least(F.lit(BEFORE), "one.at")).alias("start"), (F.col("one.end") - F.col("one.at")).alias("end"))).alias("spans"))
+    split = hashed.join(again, "hash").select("gram", "around", "start", (F.col("start") + LEAST).alias("end")).distinct()
+    whole = kinds.where("n > 1").select(
+        "gram", "around", (-F.least(F.lit(BEFORE), "one.at")).alias("start"), (F.col("one.end") - F.col("one.at")).alias("end"))
     covered = grouped.mapInArrow(repeats_in_groups, COVERED).union(split).union(whole)
 
-    spans = F.transform("spans", lambda s: F.struct((F.col("at") + s["start"]).alias("start"), (F.col("at") + s["end"]).alias("end")))
-    spans = found.select("gram", "around", "doc", "at").join(covered, ["gram", "around"]).select("doc", spans.alias("spans"))
-    runs_of = spans.groupBy("doc").agg(F.collect_list("spans").alias("spans")).mapInArrow(merge_spans, "doc long, runs array<struct<start:int,end:int>>")
+    spans = found.select("gram", "around", "doc", "at").join(covered, ["gram", "around"])
+    span = F.shiftleft((F.col("at") + F.col("start")).cast("long"), 32) + F.col("at") + F.col("end")
+    runs_of = spans.select("doc", span.alias("span")).groupBy("doc").agg(F.collect_list("span").alias("spans"))
+    runs_of = runs_of.mapInArrow(merge_spans, "doc long, runs array<struct<start:int,end:int>>")
     result = runs_of.checkpoint()
     discard(spark, folder)
     return result
