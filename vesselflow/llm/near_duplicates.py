@@ -8,10 +8,11 @@
 3. The full sets of the survivors are compared exactly, and links that hold are joined
    into components.
 
-Equal sets are one node throughout, so copies cost a row each. A bucket or group of many
-different sets is cut into blocks and each pair of blocks is a task's unit of work, so
-no task holds an unbounded group. Only links that join two parts of a block are passed
-on; those within a part would not change the components.
+Equal sets are one node throughout, so copies cost a row each. A bucket of very many
+different sets goes to the next step as a whole, where both comparisons are made. There,
+a large group is cut into blocks and each pair of blocks is a task's unit of work, so no
+task holds an unbounded group. Only links that join two parts of a block are passed on;
+those within a part would not change the components.
 
 Defined results: a document without words is linked with nothing; one with fewer than
 five words has its whole sequence as its only shingle; equal rows are in one group; an
@@ -35,8 +36,8 @@ from vesselflow.llm.words import hash_windows, hash_words
 SHINGLE = 5
 HASHES, BAND, BATCH = 96, 4, 16  # minimum hashes, those in a band, and those compared at once
 MISS = 1e-6  # accepted probability of losing a pair at the threshold, for each batch
-BLOCK_SETS = 1024  # sets of a bucket that are compared at once
-BLOCK_SHINGLES = 1_000_000  # shingles of a group that are compared at once
+BUCKET_SETS = 1024  # sets up to which the pairs of a bucket are compared on their own
+BLOCK_SETS, BLOCK_SHINGLES = 4096, 1_000_000  # sets and shingles of a group that are compared at once
 
 _factors, _offsets = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, HASHES), dtype=np.uint64)
 _factors |= np.uint64(1)
@@ -139,7 +140,11 @@ EDGES = "a binary, b binary"
 
 
 def _edges(sets: list[bytes], part: np.ndarray) -> pa.RecordBatch:
-    ends = [(sets[i], sets[p]) for i, p in enumerate(part) if i != p]
+    """A link from each set to the smallest of its part."""
+    least: dict[int, bytes] = {}
+    for name, p in zip(sets, part.tolist()):
+        least[p] = min(name, least.get(p, name))
+    ends = [(name, least[p]) for name, p in zip(sets, part.tolist()) if name != least[p]]
     return pa.RecordBatch.from_arrays([pa.array([e[k] for e in ends], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
 
@@ -167,30 +172,32 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND - 1)), lambda k: F.xxhash64(
         k, F.substring("signature", k * (4 * BAND) + 1, F.lit(4 * BAND))))
     members = sets.select("shingle_set", F.explode(bands).alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    candidates = members.join(shared, "band").join(sets.select("shingle_set", "signature"), "shingle_set")
+    shared = members.groupBy("band").agg(F.count("*").alias("members"), F.min("shingle_set").alias("least")).where("members > 1")
+    candidates = members.join(shared, "band")
+    crowded = candidates.where(F.col("members") > BUCKET_SETS).select(F.col("shingle_set").alias("a"), F.col("least").alias("b")).distinct()
+    candidates = candidates.where(F.col("members") <= BUCKET_SETS).join(sets.select("shingle_set", "signature"), "shingle_set")
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches):
-            yield _edges(group["shingle_set"].to_pylist(), linked(_signatures(group), group["block"].to_numpy(), bounds))
+            yield _edges(group["shingle_set"].to_pylist(), linked(_signatures(group), np.zeros(len(group)), bounds))
 
-    candidates = in_blocks(candidates, "band", F.ceil(F.col("members") / BLOCK_SETS)).select("key", "block", "shingle_set", "signature")
-    groups = components(candidates.mapInArrow(survivors, EDGES)).checkpoint()
+    candidates = candidates.select(F.col("band").alias("key"), "shingle_set", "signature").repartition("key").sortWithinPartitions("key")
+    groups = components(candidates.mapInArrow(survivors, EDGES).union(crowded)).checkpoint()
 
     # The full sets of the survivors, made again from one text of each.
     grouped = groups.withColumnRenamed("node", "shingle_set").join(sets, "shingle_set")
-    sizes = grouped.groupBy("root").agg(F.sum("n_shingles").alias("shingles"))
-    chosen = grouped.join(sizes, "root").select("doc_id", F.col("shingle_set").alias("chosen_set"), "root", "shingles", "signature")
+    sizes = grouped.groupBy("root").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("parts"))
+    chosen = grouped.join(sizes, "root").select("doc_id", F.col("shingle_set").alias("chosen_set"), "root", "parts", "signature")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column(0)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array([_digest(s) for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())],
-                names=["chosen_set", "root", "shingles", "signature", "shingle_set", "members"])
+                names=["chosen_set", "root", "parts", "signature", "shingle_set", "members"])
 
-    full = texts.join(chosen, "doc_id").select("text", "chosen_set", "root", "shingles", "signature").mapInArrow(
-        full_sets, "chosen_set binary, root binary, shingles long, signature binary, shingle_set binary, members binary",
+    full = texts.join(chosen, "doc_id").select("text", "chosen_set", "root", "parts", "signature").mapInArrow(
+        full_sets, "chosen_set binary, root binary, parts long, signature binary, shingle_set binary, members binary",
     ).where(F.col("shingle_set") == F.col("chosen_set")).drop("chosen_set")
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
             yield _edges(group["shingle_set"].to_pylist(), linked(_signatures(group), group["block"].to_numpy(), bounds, alike))
 
-    full = in_blocks(full, "root", F.ceil(F.col("shingles") / BLOCK_SHINGLES)).select("key", "block", "shingle_set", "signature", "members")
+    full = in_blocks(full, "root", F.col("parts")).select("key", "block", "shingle_set", "signature", "members")
     links = components(full.mapInArrow(confirmed, EDGES)).checkpoint()
 
     roots = links.withColumnRenamed("node", "shingle_set").join(sets.select("shingle_set", "doc_id"), "shingle_set")
