@@ -254,3 +254,32 @@ def test_choose_day_files_from_listing():
         "raw/2024/ais-2024-01-02.csv.zst",
         "raw/2024/ais-2024-01-03.csv.zst",
     ]
+
+
+def test_replaced_day_without_lines_is_emptied(spark, work_dir):
+    listing = _listing(spark, [("raw/2024/ais-2024-01-01.csv.zst", 100), ("raw/2024/ais-2024-01-02.csv.zst", 100)])
+    target = os.path.join(work_dir, "raw_table")
+    both = _requests(spark, [("a", None, "2024-01-01", T0), ("b", None, "2024-01-02", T0)])
+    archive_load.run_landing(spark, both, listing, _lines(spark), target)
+    without = _lines(spark).where("mmsi = '2'")
+    archive_load.run_landing(spark, both, listing, without, target)
+    assert [str(r.date) for r in archive_load.landed_table(spark, target).collect()] == ["2024-01-02"]
+    archive_load.run_landing(spark, both, listing, without.limit(0), target)
+    assert archive_load.landed_table(spark, target).count() == 0
+
+
+def test_day_of_an_interrupted_run_is_landed_again(spark, work_dir):
+    listing = _listing(spark, [("raw/2024/ais-2024-01-01.csv.zst", 100)])
+    target, request = os.path.join(work_dir, "raw_table"), _requests(spark, [("a", None, "2024-01-01", T0)])
+
+    # A fault made up for the test: writing fails after the run was noted.
+    broken = _lines(spark).withColumn("mmsi", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        archive_load.run_landing(spark, request, listing, broken, target, "skip")
+    half = os.path.join(target, "year=2024", "date=2024-01-01")
+    spark.createDataFrame([("half",)], "mmsi string").write.mode("overwrite").parquet(half)
+
+    for outcome in ("landed", "skipped"):
+        _, out = archive_load.run_landing(spark, request, listing, _lines(spark), target, "skip")
+        assert [r.outcome for r in out.collect()] == [outcome]
+        assert [r.mmsi for r in archive_load.landed_table(spark, target).collect()] == ["1", "1"]

@@ -61,3 +61,19 @@ def test_replay_day_shows_events_in_line_order(spark, work_dir, capsys):
     seqs = [int(line.split("|")[1]) for line in printed.splitlines() if line.startswith("|") and line.split("|")[1].strip().isdigit()]
     assert seqs == [1, 2, 4, 5, 6, 7, 8, 9, 10]
     assert "200000003" in printed and "200000010" not in printed
+
+
+def test_zone_with_a_space_or_a_relative_name_lands(spark, work_dir, capsys):
+    zone = os.path.join(work_dir, "my zone")
+    write_zone(zone, {"raw/2024/ais-2024-01-02.csv.zst": DAY2})
+    for name, root in (("a", zone), ("b", os.path.relpath(zone))):
+        target = os.path.join(work_dir, name)
+        assert run(build_parser().parse_args(["land-days", "--zone", root, "--target", target, "--days", "2024-01-02"]), spark) == 0
+        assert read_table(spark, target).count() == 2
+
+
+def test_every_requested_day_is_shown(spark, work_dir, capsys):
+    days = [f"2024-03-{day:02d}" for day in range(1, 26)]
+    args = ["land-days", "--zone", work_dir, "--target", os.path.join(work_dir, "table"), "--days", *days]
+    assert run(build_parser().parse_args(args), spark) == 0
+    assert capsys.readouterr().out.count("missing") == 25

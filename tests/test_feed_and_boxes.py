@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import canonical
+from vesselflow.functions.parsing import utc_text_from_time
 from vesselflow.operators import feed
 from vesselflow.operators.boxes import boxes_containing
 from vesselflow.plans import archive_queries, feed_queries
@@ -119,3 +121,25 @@ def test_grid_join_equals_inline_on_tables(spark, tables_root, scale):
     )
     grid = boxes_containing(clean, archive_queries.load_table(spark, root, "watch_boxes"), inline_limit=0)
     assert canonical(inline.collect()) == canonical(grid.select(*inline.columns).collect())
+
+
+def test_few_and_many_boxes_give_the_same_rows(spark):
+    points = [(i, lat, lon) for i, (lat, lon) in enumerate([(-0.0, 0.0), (0.0, -0.0), (1.5, 1.5), (float("nan"), 1.0), (None, 1.0), (80.0, 3.0)])]
+    positions = spark.createDataFrame(points, "id int, latitude double, longitude double")
+    corners = "box_id bigint, corner1_lat double, corner1_lon double, corner2_lat double, corner2_lon double"
+    near = [(k, -1.0, -1.0, 1.0 + k / 10, 1.0 + k / 10) for k in range(8)]
+    far = [(100 + k, -50.0, k * 1.0, -49.0, k + 0.5) for k in range(92)]
+    few = boxes_containing(positions, spark.createDataFrame(near, corners))
+    many = boxes_containing(positions, spark.createDataFrame(near + far, corners))
+    assert sorted(map(repr, few.collect())) == sorted(map(repr, many.collect()))
+    assert many.where("id = 0").first().latitude.hex() == "-0x0.0p+0"
+
+
+def test_utc_text_where_the_session_zone_skips_the_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        time = F.timestamp_seconds(F.lit(1710037800))  # 2024-03-10 02:30 UTC
+        assert spark.range(1).select(utc_text_from_time(time)).first()[0] == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,4 +1,4 @@
-"""Small helpers: relative file paths, partition listing, the guard's batch rules,
+"""Small helpers: relative file paths, the guard's batch rules,
 and the filter form of the watch-box test."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from vesselflow.fs import list_partitions, path_exists
+from vesselflow.fs import path_exists
 from vesselflow.operators.boxes import within_boxes
 from vesselflow.plans.workspace import discard, new_work_dir, work_dirs
 from vesselflow.sources.archives import relative_path
@@ -30,14 +30,6 @@ def test_relative_path(spark, root, full, want):
     assert got == want
 
 
-def test_list_partitions(spark, work_dir):
-    for rel in ["year=2024/date=2024-01-01", "year=2024/date=2024-01-02", "year=2025/date=2025-03-01",
-                "year=2025/_temporary", "_SUCCESS_dir"]:
-        os.makedirs(os.path.join(work_dir, rel))
-    got = sorted(list_partitions(spark, work_dir, ["year", "date"]))
-    assert got == [("2024", "2024-01-01"), ("2024", "2024-01-02"), ("2025", "2025-03-01")]
-
-
 def _log(folder, ids):
     os.makedirs(folder, exist_ok=True)
     for i in ids:

@@ -6,9 +6,10 @@ from __future__ import annotations
 import json
 import os
 
-from vesselflow.plans import archive_queries
+from vesselflow.__main__ import build_parser, run
+from vesselflow.plans import archive_queries, feed_queries
 from vesselflow.sinks import kafka_records, kafka_sink_options
-from vesselflow.sources.kafka import kafka_source_options
+from vesselflow.sources.kafka import kafka_source_options, read_kafka
 
 
 def test_source_options():
@@ -36,3 +37,48 @@ def test_published_records_are_unkeyed_events(spark, tables_root):
     assert all(r.key is None and r.topic == "ais-events" for r in rows)
     for r in rows[:200]:
         assert set(json.loads(r.value)) == {"mmsi", "base_date_time", "longitude", "latitude", "sog", "cog"}
+
+
+class Recorder:
+    """Stands in for Spark's Kafka reader and writer, since no broker is used here."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def __getattr__(self, name):
+        def call(*args, **kwargs):
+            self.calls[name] = args or kwargs
+            return self
+        return call
+
+
+def test_all_queries_on_a_topic_start_at_one_time():
+    reader = Recorder()
+    session = type("Session", (), {"readStream": reader})()
+    read_kafka(session, "kafka:9092", maxOffsetsPerTrigger=5)
+    assert reader.calls["format"] == ("kafka",)
+    options = reader.calls["options"]
+    assert int(options["startingTimestamp"]) > 0
+    assert options["startingOffsetsByTimestampStrategy"] == "latest" and options["maxOffsetsPerTrigger"] == "5"
+    read_kafka(session, "kafka:9092", starting_offsets="earliest")
+    assert "startingTimestamp" not in reader.calls["options"]
+
+
+def test_feed_reports_are_published_unkeyed(spark, tables_root, monkeypatch):
+    root = os.path.join(tables_root, "sf0.001")
+    sent = []
+
+    class Writer(Recorder):
+        def __init__(self, frame):
+            super().__init__()
+            sent.append((frame, self))
+
+    monkeypatch.setattr(type(spark.range(1)), "write", property(Writer))
+    args = ["publish-feed", "--frames", f"{root}/feed_messages.parquet", "--servers", "kafka:9092", "--topic", "events"]
+    assert run(build_parser().parse_args(args), spark) == 0
+    (frame, writer), = sent
+    assert writer.calls["options"] == {"kafka.bootstrap.servers": "kafka:9092", "kafka.acks": "all"}
+    names = ["mmsi", "base_date_time", "longitude", "latitude", "sog", "cog"]
+    published = [tuple(json.loads(r.value)[n] for n in names) for r in frame.where("key is null and topic = 'events'").collect()]
+    want = [tuple(r[n] for n in names) for r in feed_queries.live_feed_events(spark, root).collect()]
+    assert sorted(published, key=repr) == sorted(want, key=repr)

@@ -6,6 +6,7 @@
     land-days      land requested days into the raw table by year and date
     latest         show the most recently processed accepted records
     replay-day     publish the first lines of one day's archive as JSON events
+    publish-feed   publish the position reports among stored live-feed frames as JSON events
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from vesselflow.config import session
 
@@ -61,6 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--servers", help="Kafka bootstrap servers; without them the events are shown")
     p.add_argument("--topic", default="ais-events")
 
+    p = sub.add_parser("publish-feed", help="publish live-feed position reports as events")
+    p.add_argument("--frames", required=True, help="Parquet table of frames (frame_id, payload, received_at)")
+    p.add_argument("--servers", required=True, help="Kafka bootstrap servers")
+    p.add_argument("--topic", default="ais-events")
+
     p = sub.add_parser("latest", help="show the latest accepted records")
     p.add_argument("--accepted", required=True)
     p.add_argument("-n", type=int, default=10)
@@ -104,7 +111,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         from vesselflow.sources.archives import archive_manifest, audit_archives, list_zone
 
         audit = audit_archives(archive_manifest(spark, args.start, args.end), list_zone(spark, args.zone))
-        audit.orderBy("date").show(10_000, truncate=False)
+        audit.orderBy("date").show(audit.count(), truncate=False)
         return 0
     if args.command == "land-days":
         from vesselflow.plans.archive_load import run_landing
@@ -115,21 +122,17 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
             [(f"cli-{i:06d}", None, day, now) for i, day in enumerate(args.days)],
             "run_id STRING, year INT, date STRING, requested_at TIMESTAMP",
         )
-        listing = list_zone(spark, args.zone)
-        ok_paths = [
-            r.path for r in listing.where("length > 0").collect()
-            if r.path.endswith(".csv.zst") and any(f"ais-{d}.csv.zst" in r.path for d in args.days)
-        ]
+        listing = list_zone(spark, args.zone, {int(day[:4]) for day in args.days if day[:4].isdecimal()})
+        wanted = [f"raw/{day[:4]}/ais-{day}.csv.zst" for day in args.days]
+        ok_paths = [r.path for r in listing.where((F.col("length") > 0) & F.col("path").isin(wanted)).collect()]
         if ok_paths:
             lines = read_archive_csv(spark, [f"{args.zone.rstrip('/')}/{p}" for p in ok_paths], args.zone)
         else:
             lines = spark.createDataFrame([], "file_path STRING")
         _, outcomes = run_landing(spark, requests, listing, lines, args.target, args.if_exists)
-        outcomes.show(truncate=False)
+        outcomes.orderBy("run_id").show(len(args.days), truncate=False)
         return 0
     if args.command == "replay-day":
-        from pyspark.sql import functions as F
-
         from vesselflow.operators.export import replay_events
         from vesselflow.sinks import publish_kafka
         from vesselflow.sources.archives import read_archive_csv
@@ -144,6 +147,14 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         else:
             events.orderBy("seq").show(args.max_lines, truncate=False)
         return 0
+    if args.command == "publish-feed":
+        from vesselflow.operators.export import with_event_json
+        from vesselflow.operators.feed import normalize_feed
+        from vesselflow.sinks import publish_kafka
+        from vesselflow.sources.tables import read_table
+
+        publish_kafka(with_event_json(normalize_feed(read_table(spark, args.frames))), args.servers, args.topic)
+        return 0
     if args.command == "latest":
         from vesselflow.operators.inspection import latest_records_sql, register_view
         from vesselflow.sources.tables import read_table

@@ -15,6 +15,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path in the percent-encoded form in which Spark reports files."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toUri().getRawPath())
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is a folder."""
     fs, p = _fs(spark, path)
@@ -61,23 +67,6 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def list_partitions(spark: SparkSession, table: str, keys: list[str]) -> list[tuple[str, ...]]:
-    """Values of the partition folders (key=value/...) of a table, read from the
-    folder names alone: one listing per level, no data file is opened. Folders
-    being written (names starting with '_' or '.') are skipped."""
-    found = [()]
-    paths = [table.rstrip("/")]
-    for key in keys:
-        next_found, next_paths = [], []
-        for values, path in zip(found, paths):
-            for name in list_names(spark, path):
-                if name.startswith(f"{key}=") and not name.startswith(("_", ".")):
-                    next_found.append(values + (name.split("=", 1)[1],))
-                    next_paths.append(f"{path}/{name}")
-        found, paths = next_found, next_paths
-    return found
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small UTF-8 text file's content, or None when it does not exist."""
     fs, p = _fs(spark, path)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from vesselflow.schemas import DATE_PATTERN, TIME_PATTERN
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A decimal or exponent number, or NaN / Infinity in any letter case.
-FLOAT_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan)|[+-]?(?i:infinity))$"
+FLOAT_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan)|[+-]?(?i:infinity))\z"
 
 # Characters trimmed around an id before it is read.
 BLANKS = " \t\r\n"
@@ -74,7 +74,10 @@ def utc_time_from_text(c: Column | str) -> Column:
 def utc_text_from_time(c: Column | str) -> Column:
     """A timestamp as UTC wall-clock text 'yyyy-MM-dd HH:mm:ss', fractions of a
     second truncated, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(c), F.current_timezone()), TIME_PATTERN)
+    # Counted from 1970 without a time zone, since the session's zone may skip or repeat the hour.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    time = F.timestamp_add("SECOND", F.unix_seconds(_col(c)), epoch)
+    return F.substring(time.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
 def strict_date(c: Column | str) -> Column:

@@ -6,12 +6,11 @@ Two plans, chosen by the number of boxes:
   checked to be at most inline_limit rows, then written into the plan as one
   comparison per box, and every position is tested in a single code-generated
   projection. No join, no shuffle; the positions keep their partitioning.
-* Many boxes: each box is cut into grid cells of cell_degrees, positions are given
-  the cell they fall in, and the two are equi-joined on the cell (the cell side is
-  broadcast when small enough after a count, else shuffled, where adaptive
-  execution splits a cell holding a large share of the positions, such as a
-  port). The exact test then runs on the candidate pairs only, and box ids are
-  collected per position row.
+* Many boxes: every grid cell of cell_degrees gets one row with the boxes that reach
+  into it, and each position is joined to its own cell only, where the exact test picks
+  among the cell's boxes. The cells are broadcast when few enough after a count, else
+  both sides are shuffled, where adaptive execution splits a cell holding a large share
+  of the positions, such as a port. Positions are neither multiplied nor regrouped.
 
 Either way each position appears once, with box_ids ascending; positions inside
 no box are dropped.
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 
 from vesselflow.functions.geo import inside, normalize_boxes
 from vesselflow.operators.evaluation import with_computed
-from vesselflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits
+from vesselflow.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 
 DEFAULT_INLINE_LIMIT = 64
 DEFAULT_CELL_DEGREES = 1.0
@@ -69,32 +68,26 @@ def _grid_join(
     positions: DataFrame, normalized: DataFrame, lat: str, lon: str, cell_degrees: float
 ) -> DataFrame:
     step = float(cell_degrees)
-    cells = normalized.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("min_lat") / step), F.floor(F.col("max_lat") / step))).alias("cell_lat"),
+    in_cells = normalized.select(
+        F.struct("box_id", "min_lat", "max_lat", "min_lon", "max_lon").alias("box"),
+        F.explode(F.sequence(F.floor(F.col("min_lat") / step), F.floor(F.col("max_lat") / step))).alias("_cell_lat"),
     ).select(
         "*",
-        F.explode(F.sequence(F.floor(F.col("min_lon") / step), F.floor(F.col("max_lon") / step))).alias("cell_lon"),
+        F.explode(F.sequence(F.floor(F.col("box.min_lon") / step), F.floor(F.col("box.max_lon") / step))).alias("_cell_lon"),
     )
-    cells = broadcast_if_small(cells, DEFAULT_BROADCAST_ROWS)
+    cells = in_cells.groupBy("_cell_lat", "_cell_lon").agg(F.array_sort(F.collect_list("box")).alias("_boxes"))
+    if fits(in_cells, DEFAULT_BROADCAST_ROWS):
+        cells = F.broadcast(cells)
     p_lat, p_lon = F.col(lat), F.col(lon)
-    finite = F.abs(p_lat) < F.lit(float("inf"))
-    finite = finite & (F.abs(p_lon) < F.lit(float("inf")))
-    located = positions.where(finite).select(
-        F.monotonically_increasing_id().alias("_row"),
-        "*",
-        F.floor(p_lat / step).alias("_cell_lat"),
-        F.floor(p_lon / step).alias("_cell_lon"),
+    finite = (F.abs(p_lat) < F.lit(float("inf"))) & (F.abs(p_lon) < F.lit(float("inf")))
+    located = positions.where(finite).withColumns(
+        {"_cell_lat": F.floor(p_lat / step), "_cell_lon": F.floor(p_lon / step)}
+    )
+    around = F.filter("_boxes", lambda b: inside(p_lat, p_lon, b["min_lat"], b["max_lat"], b["min_lon"], b["max_lon"]))
+    matched = with_computed(
+        located.join(cells, ["_cell_lat", "_cell_lon"]), {"box_ids": F.transform(around, lambda b: b["box_id"].cast("bigint"))}
     )
-    pairs = located.join(
-        cells,
-        (located["_cell_lat"] == cells["cell_lat"]) & (located["_cell_lon"] == cells["cell_lon"]),
-    ).where(inside(located[lat], located[lon], cells["min_lat"], cells["max_lat"], cells["min_lon"], cells["max_lon"]))
-    # _row is unique, so grouping by it and the carried columns keeps every position
-    # row exactly once; only the box ids are aggregated (hash aggregate, no sort).
-    keys = [located["_row"]] + [located[c] for c in positions.columns]
-    grouped = pairs.groupBy(*keys).agg(F.array_sort(F.collect_set(cells["box_id"])).alias("box_ids"))
-    return grouped.drop("_row")
+    return matched.where(F.size("box_ids") > 0).select(*positions.columns, "box_ids")
 
 
 def within_boxes(positions: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:

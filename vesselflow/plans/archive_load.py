@@ -9,28 +9,31 @@ Landing copies the lines of each usable archive into a raw table partitioned by
 year and date. Requests are handled in order of requested_at, then run_id, and a
 day that is already landed (earlier in the run, or by a previous run) is
 replaced, skipped or refused depending on the policy.
+
+A log in the table's folder (hidden from readers) notes the days of a run before it
+writes them and again once they are complete. A day counts as landed only then; what
+an interrupted run left of a day is replaced when that day is landed again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vesselflow.fs import list_partitions, path_exists
+from vesselflow.fs import path_exists
 from vesselflow.functions.archive_names import archive_path
 from vesselflow.functions.parsing import strict_date
 from vesselflow.operators.sizing import broadcast_if_small
 from vesselflow.plans.workspace import shared_root
 from vesselflow.schemas import ARCHIVE_COLUMNS
-from vesselflow.sinks import write_partitions
+from vesselflow.sinks import write_partitions, write_table
 from vesselflow.sources.archives import file_status
 
 DEFAULT_YEAR = 2024
 POLICIES = {"replace": "replaced", "skip": "skipped", "refuse": "refused"}
 PARTITIONS = ["year", "date"]
+LOG_FOLDER, LOG_SCHEMA = "_landings", "date DATE, run BIGINT, complete BOOLEAN"
 
 
 def resolve_requests(requests: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
@@ -59,13 +62,19 @@ def check_requests(resolved: DataFrame, listing: DataFrame) -> DataFrame:
     return joined.withColumn("status", status)
 
 
+def landing_log(spark: SparkSession, target: str) -> DataFrame:
+    """date, run and complete: the days that each run began to write, and completed."""
+    log = f"{target.rstrip('/')}/{LOG_FOLDER}"
+    if not path_exists(spark, f"{log}/_SUCCESS"):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(log)
+
+
 def landed_days(spark: SparkSession, target: str) -> DataFrame:
-    """(year, date) of the days a raw table already holds; empty for a new table.
-    Taken from the partition folder names (one small listing per year), so no
-    data file of the table is opened."""
-    values = list_partitions(spark, target, PARTITIONS) if path_exists(spark, target) else []
-    rows = [(int(year), dt.date.fromisoformat(day)) for year, day in values]
-    return spark.createDataFrame(rows, "year INT, date DATE")
+    """(year, date) of the days a raw table holds complete; empty for a new table.
+    Taken from the log, so no data file of the table is opened."""
+    last = landing_log(spark, target).groupBy("date").agg(F.max(F.struct("run", "complete")).alias("last"))
+    return last.where("last.complete").select(F.year("date").alias("year"), "date")
 
 
 def plan_outcomes(checked: DataFrame, already_landed: DataFrame, policy: str) -> DataFrame:
@@ -95,16 +104,36 @@ def days_to_write(outcomes: DataFrame, checked: DataFrame, policy: str) -> DataF
     return checked.join(chosen, "run_id").select("path", "year", "date").distinct()
 
 
-def land_days(lines: DataFrame, days: DataFrame, target: str, policy: str) -> None:
-    """Write the archive lines of the chosen days into target, partitioned by year
-    and date. Under replace only those days' partitions are replaced; otherwise
-    the new days are added. The day set is small (one row per requested day), so
-    after a size check it is broadcast and the lines are selected without a shuffle."""
+def land_days(lines: DataFrame, days: DataFrame, target: str) -> None:
+    """Write the archive lines of the chosen days into target, partitioned by year and
+    date. Whatever the table held of these days is replaced, also by nothing if a day has
+    no lines; other days stay. The day set is small (one row per requested day), so after
+    a size check it is broadcast and the lines are selected without a shuffle; its first
+    and last path let the scan skip the files and row groups outside them."""
+    first, last = days.agg(F.min("path"), F.max("path")).first()
+    if first is None:
+        return
+    spark, target = lines.sparkSession, target.rstrip("/")
+    run = (landing_log(spark, target).agg(F.max("run")).first()[0] or 0) + 1
+
+    def note(complete: bool) -> None:
+        entries = days.select("date", F.lit(run).cast("bigint").alias("run"), F.lit(complete).alias("complete"))
+        entries.coalesce(1).write.mode("append").parquet(f"{target}/{LOG_FOLDER}")
+
+    note(complete=False)
     day_set = broadcast_if_small(days)
-    rows = lines.join(day_set, lines["file_path"] == day_set["path"]).select(
-        *[lines[c] for c in lines.columns], day_set["year"], day_set["date"]
+    near = lines.where(F.col("file_path").between(first, last))
+    rows = near.join(day_set, near["file_path"] == day_set["path"]).select(
+        *[near[c] for c in lines.columns], day_set["year"], day_set["date"]
     )
-    write_partitions(rows, target, PARTITIONS, replace_partitions=(policy == "replace"))
+    written = Observation("landing")
+    write_partitions(rows.observe(written, F.collect_set("date").alias("dates")), target, PARTITIONS, replace_partitions=True)
+    with_lines = set(written.get.get("dates") or [])
+    for day in days.collect():
+        partition = f"{target}/year={day.year}/date={day.date}"
+        if day.date not in with_lines and path_exists(spark, partition):
+            write_table(lines.limit(0), partition)
+    note(complete=True)
 
 
 def run_landing(
@@ -127,7 +156,7 @@ def run_landing(
     shared_root(spark)
     checked = check_requests(resolve_requests(requests), listing).checkpoint(eager=True)
     outcomes = plan_outcomes(checked, landed_days(spark, target), policy).checkpoint(eager=True)
-    land_days(lines, days_to_write(outcomes, checked, policy), target, policy)
+    land_days(lines, days_to_write(outcomes, checked, policy), target)
     return checked, outcomes
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from vesselflow.functions.rules import usable_position
 from vesselflow.operators.cleaning import cast_positions
 from vesselflow.sinks import write_table
-from vesselflow.fs import list_files
 from vesselflow.sources.archives import (
     DEFAULT_YEARS,
     choose_day_files,
     in_year_folders,
     prefer_plain_files,
     read_archive_csv,
+    zone_files,
 )
 
 
@@ -74,9 +74,7 @@ def run_batch_cleaning_csv(
     raw/<year>/ folders, each day once (the plain file where a day exists in both
     forms, chosen from the listing so the other copy is never read), with their
     header and all columns as text; then clean and write."""
-    prefixes = tuple(f"raw/{int(y)}/" for y in years)
-    listing = [f for f in list_files(spark, zone_root) if f[0].startswith(prefixes)]
-    paths = [f"{zone_root.rstrip('/')}/{p}" for p in choose_day_files(listing)]
+    paths = [f"{zone_root.rstrip('/')}/{p}" for p in choose_day_files(zone_files(spark, zone_root, years))]
     if not paths:
         raise FileNotFoundError(f"no archive files under {zone_root} for years {list(years)}")
     lines = read_archive_csv(spark, paths, zone_root)

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselflow.fs import list_files
+from vesselflow.fs import list_files, uri_path
 from vesselflow.functions.archive_names import (
     ARCHIVE_SUFFIX,
     PLAIN_SUFFIX,
@@ -29,6 +29,7 @@ from vesselflow.functions.archive_names import (
     size_mib,
 )
 from vesselflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from vesselflow.plans.workspace import shared_root
 
 DEFAULT_YEARS = (2024, 2025)
 
@@ -54,7 +55,7 @@ def read_archive_csv(
     elif infer:
         reader = reader.option("inferSchema", True)
     df = reader.csv(paths)
-    return df.select(relative_path(F.col("_metadata.file_path"), zone_root).alias("file_path"), *df.columns)
+    return df.select(relative_path(F.col("_metadata.file_path"), uri_path(spark, zone_root)).alias("file_path"), *df.columns)
 
 
 def relative_path(full_path: Column, zone_root: str) -> Column:
@@ -102,7 +103,8 @@ def prefer_plain_files(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROA
     """
     path = F.col("file_path")
     plain_files = lines.select(path.alias("plain_path")).where(path.endswith(PLAIN_SUFFIX)).distinct()
-    plain_files = broadcast_if_small(plain_files, max_broadcast_files)
+    shared_root(lines.sparkSession)
+    plain_files = broadcast_if_small(plain_files.checkpoint(), max_broadcast_files)
     sibling = F.when(path.endswith(ARCHIVE_SUFFIX), F.regexp_replace(path, r"\.zst$", "")).otherwise(
         F.concat(F.lit("\u0000"), path)
     )
@@ -185,12 +187,22 @@ def audit_listing(listing: DataFrame) -> DataFrame:
     )
 
 
-def list_zone(spark: SparkSession, zone_root: str) -> DataFrame:
+def zone_files(spark: SparkSession, zone_root: str, years: Iterable[int] | None = None) -> list[tuple[str, int, int]]:
+    """(path relative to the zone root, length, modification time in ms) of the files of a
+    zone; with years, only those year folders are listed."""
+    if years is None:
+        return list_files(spark, zone_root)
+    folders = [f"{RAW_PREFIX}{int(year)}/" for year in sorted(set(years))]
+    return [(folder + path, *rest) for folder in folders for path, *rest in list_files(spark, f"{zone_root.rstrip('/')}/{folder}")]
+
+
+def list_zone(spark: SparkSession, zone_root: str, years: Iterable[int] | None = None) -> DataFrame:
     """The raw-zone listing as (path, length, modification_time), paths relative to
     the zone root, every file included: zero-byte files, markers such as _SUCCESS
     and checksum files too, since the audit must see them. Contents are not read.
-    The listing comes from the file system's metadata (one entry per file)."""
-    rows = [(path, length, _millis_to_time(mtime)) for path, length, mtime in list_files(spark, zone_root)]
+    The listing comes from the file system's metadata (one entry per file); with years,
+    only those year folders are listed."""
+    rows = [(path, length, _millis_to_time(mtime)) for path, length, mtime in zone_files(spark, zone_root, years)]
     return spark.createDataFrame(rows, "path STRING, length BIGINT, modification_time TIMESTAMP")
 
 

@@ -8,6 +8,8 @@ topic gives it through Spark's Kafka source; records archived as Parquet files
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,23 @@ from vesselflow.schemas import KAFKA_RECORD_SCHEMA
 
 DEFAULT_TOPIC = "ais-events"
 
+# Files of any age are read, however old they are when they arrive.
+ANY_FILE_AGE = "36500d"
+
 
 def kafka_source_options(
     servers: str,
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "latest",
+    started_at: int | None = None,
     **extra: str,
 ) -> dict[str, str]:
     """Options of the Kafka stream source for one subscribed topic.
 
     starting_offsets applies only on the first start; after that the query resumes
-    from its checkpoint. Extra options (e.g. maxOffsetsPerTrigger for back-pressure,
+    from its checkpoint. Each query resolves "latest" for itself when it starts; with
+    started_at (in ms since 1970) all queries begin with the first record from then on,
+    so a record that arrives between two starts is missing from neither. Extra options (e.g. maxOffsetsPerTrigger for back-pressure,
     failOnDataLoss) pass through unchanged.
     """
     opts = {
@@ -33,6 +41,8 @@ def kafka_source_options(
         "subscribe": topic,
         "startingOffsets": starting_offsets,
     }
+    if starting_offsets == "latest" and started_at is not None:
+        opts |= {"startingTimestamp": str(started_at), "startingOffsetsByTimestampStrategy": "latest"}
     opts.update({k: str(v) for k, v in extra.items()})
     return opts
 
@@ -44,9 +54,9 @@ def read_kafka(
     starting_offsets: str = "latest",
     **extra: str,
 ) -> DataFrame:
-    """Stream the records of a topic. Needs the spark-sql-kafka connector matching
-    the Spark build on the classpath."""
-    options = kafka_source_options(servers, topic, starting_offsets, **extra)
+    """Stream the records of a topic. All queries on the returned frame have one common
+    start. Needs the spark-sql-kafka connector matching the Spark build on the classpath."""
+    options = kafka_source_options(servers, topic, starting_offsets, int(time.time() * 1000), **extra)
     return spark.readStream.format("kafka").options(**options).load()
 
 
@@ -55,13 +65,17 @@ def read_envelope_files(
     folder: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    max_file_age: str = ANY_FILE_AGE,
 ) -> DataFrame:
     """Stream Kafka records archived as Parquet files in a folder.
 
     New files are picked up as they arrive; a restarted query skips files its
-    checkpoint has already seen. pattern selects the files of the folder.
+    checkpoint has already seen. pattern selects the files of the folder. Files that
+    are max_file_age older than the newest one seen are skipped; the default skips
+    none, for which the query remembers the name of every file it has read.
     """
     reader = spark.readStream.schema(KAFKA_RECORD_SCHEMA).option("pathGlobFilter", pattern)
+    reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

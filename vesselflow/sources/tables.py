@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vesselflow.fs import is_directory
+from vesselflow.sources.kafka import ANY_FILE_AGE
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,10 +33,11 @@ def stream_table(
 
     A table stored as a folder of Parquet files is streamed as that folder; a
     table stored as a single file is streamed from the warehouse folder with a
-    file-name filter, since a file stream source watches folders.
+    file-name filter, since a file stream source watches folders. Files of any age
+    are read, for which the query remembers the name of every file it has read.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if is_directory(spark, path):

@@ -75,17 +75,21 @@ class IngestQueries:
         self._raise_failure()
 
     def await_all(self, timeout_seconds: float | None = None) -> None:
-        """Wait for every sink query to finish (bounded runs), then stop any left."""
+        """Wait for every sink query to finish (bounded runs). Past the timeout, stop those
+        left and raise TimeoutError: their tables are incomplete until the job runs again."""
         deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+        unfinished = []
         try:
-            for q in self.queries.values():
+            for name, q in self.queries.items():
                 if deadline is None:
                     q.awaitTermination()
-                else:
-                    q.awaitTermination(max(0.0, deadline - time.monotonic()))
+                elif not q.awaitTermination(max(0.001, deadline - time.monotonic())):
+                    unfinished.append(name)
         finally:
             self.stop()
         self._raise_failure()
+        if unfinished:
+            raise TimeoutError(f"stopped unfinished after {timeout_seconds} s: {', '.join(unfinished)}")
 
     def _raise_failure(self) -> None:
         for q in self.queries.values():

@@ -24,11 +24,11 @@ def resolve_start(spark: SparkSession, present: DataFrame, checkpoint_root: str)
     """The stored start positions of a job, or, on its first start, the latest
     offsets of the records present now (then stored)."""
     folder = f"{checkpoint_root.rstrip('/')}/{POSITIONS_FILE}"
-    if path_exists(spark, folder):
+    if path_exists(spark, f"{folder}/_SUCCESS"):
         text = spark.read.text(folder).collect()
         return [tuple(x) for x in json.loads("".join(r.value for r in text))]
     rows = [(r.topic, int(r.partition), int(r.offset)) for r in latest_offsets(present).collect()]
-    spark.createDataFrame([(json.dumps(rows),)], "value STRING").coalesce(1).write.text(folder)
+    spark.createDataFrame([(json.dumps(rows),)], "value STRING").coalesce(1).write.mode("overwrite").text(folder)
     return rows
 
 
