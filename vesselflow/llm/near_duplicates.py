@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from vesselflow.llm.components import components
 from vesselflow.llm.words import hash_windows, hash_words
+from vesselflow.operators.sizing import broadcast_if_small
 
 SHINGLE = 5
 HASHES, BAND, BATCH = 96, 4, 16  # minimum hashes, those in a band, and those compared at once
@@ -172,9 +173,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND - 1)), lambda k: F.xxhash64(
         k, F.substring("signature", k * (4 * BAND) + 1, F.lit(4 * BAND))))
     members = sets.select("shingle_set", F.explode(bands).alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("members"), F.min("shingle_set").alias("least")).where("members > 1")
-    candidates = members.join(shared, "band")
-    crowded = candidates.where(F.col("members") > BUCKET_SETS).select(F.col("shingle_set").alias("a"), F.col("least").alias("b")).distinct()
+    shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
+    candidates = members.join(broadcast_if_small(shared), "band").checkpoint()
+    crowded = candidates.where(F.col("members") > BUCKET_SETS)
+    least = crowded.groupBy("band").agg(F.min("shingle_set").alias("least"))
+    crowded = crowded.join(least, "band").select(F.col("shingle_set").alias("a"), F.col("least").alias("b"))
     candidates = candidates.where(F.col("members") <= BUCKET_SETS).join(sets.select("shingle_set", "signature"), "shingle_set")
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,20 +187,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     candidates = candidates.select(F.col("band").alias("key"), "shingle_set", "signature").repartition("key").sortWithinPartitions("key")
     groups = components(candidates.mapInArrow(survivors, EDGES).union(crowded)).checkpoint()
 
-    # The full sets of the survivors, made again from one text of each.
-    grouped = groups.withColumnRenamed("node", "shingle_set").join(sets, "shingle_set")
+    # The full sets and signatures of the survivors, made again from one text of each.
+    grouped = groups.withColumnRenamed("node", "shingle_set").join(sets.drop("signature"), "shingle_set").checkpoint()
     sizes = grouped.groupBy("root").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("parts"))
-    chosen = grouped.join(sizes, "root").select("doc_id", F.col("shingle_set").alias("chosen_set"), "root", "parts", "signature")
+    chosen = grouped.join(sizes, "root").select("doc_id", F.col("shingle_set").alias("chosen_set"), "root", "parts")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column(0)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array([_digest(s) for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())],
-                names=["chosen_set", "root", "parts", "signature", "shingle_set", "members"])
+                [*batch.columns[1:], *(pa.array([of(s) for s in found], pa.binary()) for of in (_digest, lambda s: signature(s).tobytes(), np.ndarray.tobytes))],
+                names=["chosen_set", "root", "parts", "shingle_set", "signature", "members"])
 
-    full = texts.join(chosen, "doc_id").select("text", "chosen_set", "root", "parts", "signature").mapInArrow(
-        full_sets, "chosen_set binary, root binary, parts long, signature binary, shingle_set binary, members binary",
+    full = texts.join(broadcast_if_small(chosen), "doc_id").select("text", "chosen_set", "root", "parts").mapInArrow(
+        full_sets, "chosen_set binary, root binary, parts long, shingle_set binary, signature binary, members binary",
     ).where(F.col("shingle_set") == F.col("chosen_set")).drop("chosen_set")
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
