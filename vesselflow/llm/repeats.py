@@ -41,6 +41,7 @@ GRAM = 73
 REACH = 128  # grams in a stretch of LEAST bytes; a power of 2
 BEFORE = REACH - 1  # bytes before an anchor that stretches around it can reach
 PIECE = 1 << 18  # bytes that are searched for anchors at once
+ROWS = 250  # texts whose bytes are copied at once
 MOST_GRAMS = 8_000_000  # repeated grams that workers hold (8 bytes each)
 TOGETHER = 2000  # surroundings that one suffix array takes in; larger groups are split by hash
 
@@ -90,11 +91,18 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
         yield at + low, grams[at], around
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, so that copies of their texts stay small."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def repeated_grams(texts: DataFrame) -> DataFrame:
     """The gram hashes of all anchors that occur more than once."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for _, found, _ in find_anchors(*text_bytes(batch.column(0))):
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["gram"])
 
@@ -112,7 +120,7 @@ def repeated_anchors(texts: DataFrame) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = HashSet(wanted.value) if few else None
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = text_bytes(batch.column(1))
             for at, gram, around in find_anchors(data, offsets):
                 if few:
@@ -245,21 +253,26 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     """doc and runs (start and end of each maximal covered run, in order) for each text with
     a repeat. texts has columns doc, a number for each different text, and text."""
     spark = texts.sparkSession
-    folder = new_work_dir(spark, "anchors")
-    repeated_anchors(texts).write.parquet(folder)
-    found = spark.read.parquet(folder)
+    folder = new_work_dir(spark, "repeats")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    found = stored(repeated_anchors(texts), "anchors")
 
     # Of equal surroundings, one stands for all. If there are more, it is a repeat as a whole.
-    kinds = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at", "end")).alias("one")).checkpoint()
+    kinds = stored(found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at", "end")).alias("one")), "kinds")
     several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = kinds.select("gram", "around", "one").join(several, "gram")
 
-    def segments(wanted: DataFrame) -> DataFrame:
-        cuts = wanted.groupBy("one.doc").agg(F.collect_list(F.struct("gram", "around", "one.at", "one.end")).alias("cuts")).checkpoint()
+    def segments(wanted: DataFrame, name: str) -> DataFrame:
+        cuts = stored(wanted.groupBy("one.doc").agg(F.collect_list(F.struct("gram", "around", "one.at", "one.end")).alias("cuts")), name)
         return texts.join(broadcast_if_small(cuts), "doc").select("text", "cuts").mapInArrow(cut_segments, SEGMENT)
 
-    grouped = segments(wanted.where(F.col("kinds") <= TOGETHER)).repartition("key").sortWithinPartitions("key")
-    hashed = segments(wanted.where(F.col("kinds") > TOGETHER)).mapInArrow(stretches, "gram long, around long, start int, hash long").checkpoint()
+    grouped = segments(wanted.where(F.col("kinds") <= TOGETHER), "cuts").repartition("key").sortWithinPartitions("key")
+    crowded = segments(wanted.where(F.col("kinds") > TOGETHER), "crowded_cuts")
+    hashed = stored(crowded.mapInArrow(stretches, "gram long, around long, start int, hash long"), "stretches")
     again = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     split = hashed.join(again, "hash").select("gram", "around", "start", (F.col("start") + LEAST).alias("end")).distinct()
     whole = kinds.where("n > 1").select(
