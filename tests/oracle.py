@@ -53,6 +53,14 @@ def canonical(rows) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def same_row(got: tuple, want: tuple) -> bool:
+    """Equal values; sums of doubles may differ by the order they were added in."""
+    return len(got) == len(want) and all(
+        g == w or isinstance(g, float) and isinstance(w, float) and math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-6)
+        for g, w in zip(got, want)
+    )
+
+
 def assert_same(df, sql: str, tables_dir: str) -> None:
     names, expected = duckdb_rows(sql, tables_dir)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
@@ -60,4 +68,4 @@ def assert_same(df, sql: str, tables_dir: str) -> None:
     want = canonical(expected)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row:\n spark {g}\n sql   {w}"
+        assert same_row(g, w), f"first differing row:\n spark {g}\n sql   {w}"

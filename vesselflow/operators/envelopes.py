@@ -24,7 +24,7 @@ from vesselflow.schemas import EVENT_FIELDS, LINEAGE_COLUMNS
 POLICIES = ("malformed", "blank")
 
 
-def decode_envelopes(records: DataFrame, policy: str = "malformed") -> DataFrame:
+def decode_envelopes(records: DataFrame, policy: str = "malformed", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every record for routing: lineage, raw_value, malformed (the strict
     rule), rejected (by the routing policy) and the six payload fields.
 
@@ -32,17 +32,19 @@ def decode_envelopes(records: DataFrame, policy: str = "malformed") -> DataFrame
     every non-blank record is accepted with the fields as Spark's JSON reader
     gives them (wrongly typed fields NULL, the rest kept; base_date_time as the
     value's text), which is how a plain NULL test on the parse result behaves.
+    keep names further record columns to carry along.
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown routing policy {policy!r}; expected one of {POLICIES}")
     value = F.col("value")
     staged = with_computed(
-        records.select(*LINEAGE_COLUMNS, value), {"_parsed": parse_payload(value), "_utf8": is_utf8(value)}
+        records.select(*LINEAGE_COLUMNS, *keep, value), {"_parsed": parse_payload(value), "_utf8": is_utf8(value)}
     )
     malformed = is_malformed(F.col("_parsed"), value, F.col("_utf8"))
     rejected = malformed if policy == "malformed" else is_blank_value(value)
     return staged.select(
         *LINEAGE_COLUMNS,
+        *keep,
         payload_text(value).alias("raw_value"),
         malformed.alias("malformed"),
         rejected.alias("rejected"),

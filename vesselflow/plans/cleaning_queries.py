@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vesselflow.operators import cleaning
 from vesselflow.operators.inspection import schema_listing
 from vesselflow.plans.archive_queries import archive_lines
-from vesselflow.plans.batch_cleaning import run_batch_cleaning, select_batch_input
+from vesselflow.plans.batch_cleaning import clean_and_write, run_batch_cleaning, select_batch_input
 from vesselflow.plans.workspace import new_work_dir
+from vesselflow.sources.archive_contents import archive_content_lines
 from vesselflow.sources.archives import DEFAULT_YEARS
-from vesselflow.sources.tables import read_table
+from vesselflow.sources.tables import load_table, read_table
 
 
 def cast_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +65,15 @@ def batch_overwrite_rerun(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, output)
 
 
+def zone_files_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The batch job on whole archive files held in a table: the clean lines, written as a
+    Parquet table and read back. sources.archive_contents.unreadable_contents lists the
+    files that had to be left out."""
+    output = new_work_dir(spark, "zone-clean")
+    clean_and_write(archive_content_lines(load_table(spark, root, "zone_files")), output)
+    return read_table(spark, output)
+
+
 def processed_schema_listing(spark: SparkSession, root: str) -> DataFrame:
     """Position, name and type of each column of the cleaned table."""
     return schema_listing(spark, cleaning.clean_positions(archive_lines(spark, root)))

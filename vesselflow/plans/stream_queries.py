@@ -13,12 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from vesselflow.plans.workspace import new_work_dir
-from vesselflow.schemas import KAFKA_RECORD_SCHEMA
+from vesselflow.schemas import EVENT_FIELDS, KAFKA_RECORD_SCHEMA, LINEAGE_COLUMNS
 from vesselflow.sources.tables import read_table, stream_table
 from vesselflow.streaming.guard import SinkCheckpointMismatch
 from vesselflow.streaming.ingest import AVAILABLE_NOW, IngestQueries, start_clean_ingest, start_ingest
+from vesselflow.streaming.routed import start_routed_ingest
+from vesselflow.streaming.snapshots import daily_health, last_positions, start_snapshot
 
 
 @dataclass(frozen=True)
@@ -64,10 +67,7 @@ def stream_ingest_rejected(spark: SparkSession, root: str) -> DataFrame:
 def stream_clean_positions(spark: SparkSession, root: str) -> DataFrame:
     """A stream keeping accepted events that also pass the batch position rules."""
     base = new_work_dir(spark, "stream-clean")
-    query = start_clean_ingest(kafka_stream(spark, root), f"{base}/clean", f"{base}/checkpoint", AVAILABLE_NOW)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _finished(start_clean_ingest(kafka_stream(spark, root), f"{base}/clean", f"{base}/checkpoint", AVAILABLE_NOW))
     return read_table(spark, f"{base}/clean")
 
 
@@ -153,14 +153,42 @@ def stream_wait_and_stop(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, WAIT_SCHEMA)
 
 
+def _finished(query: StreamingQuery) -> None:
+    """Wait for a bounded run to end; raise its error if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _routed_table(spark: SparkSession, root: str) -> DataFrame:
+    base = new_work_dir(spark, "routed")
+    _finished(start_routed_ingest(kafka_stream(spark, root), f"{base}/table", f"{base}/checkpoint", AVAILABLE_NOW))
+    return read_table(spark, f"{base}/table")
+
+
 def stream_routed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The single-pass ingestion (one parse per record, one sink partitioned by
     route), read back as (topic, partition, offset, route) for every record."""
-    from vesselflow.streaming.routed import start_routed_ingest
+    return _routed_table(spark, root).select("topic", "partition", "offset", "route")
 
-    base = new_work_dir(spark, "routed")
-    query = start_routed_ingest(kafka_stream(spark, root), f"{base}/table", f"{base}/checkpoint", AVAILABLE_NOW)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_table(spark, f"{base}/table").select("topic", "partition", "offset", "route")
+
+def stream_routed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted and rejected rows of the single-pass ingestion, in full."""
+    return _routed_table(spark, root).select(
+        *LINEAGE_COLUMNS, "route", *EVENT_FIELDS, "raw_value", F.col("ingested_at").alias("routed_at"))
+
+
+def _snapshot(spark: SparkSession, aggregate: DataFrame, label: str) -> DataFrame:
+    base = new_work_dir(spark, label)
+    _finished(start_snapshot(aggregate, f"{base}/table", f"{base}/checkpoint", AVAILABLE_NOW))
+    return read_table(spark, f"{base}/table")
+
+
+def stream_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and topic partition: records, malformed records and the greatest delay."""
+    return _snapshot(spark, daily_health(kafka_stream(spark, root)), "stream-health")
+
+
+def live_vessel_positions(spark: SparkSession, root: str) -> DataFrame:
+    """The last known position of every vessel in the event stream."""
+    return _snapshot(spark, last_positions(kafka_stream(spark, root)), "live-positions")
