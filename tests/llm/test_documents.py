@@ -118,6 +118,16 @@ def test_poor_hosts_lose_documents_that_others_keep(spark):
     assert kept == {d for d, source, text in made if text == good or source != "poor"}
 
 
+def test_clear_breaches_fail_anywhere_and_slight_ones_by_the_record_of_the_host(spark):
+    # Made-up texts with too many symbols: slightly, and after every word.
+    good, slight, clear = words(1, 60), words(2, 60) + " #" * 10, words(3, 60).replace(" ", " ### ")
+    made = [(i, f"host{i % 10}", good) for i in range(1000)]
+    made += [(2000 + i, "host0", slight) for i in range(30)] + [(3000, "host1", slight), (3001, "host1", clear), (3002, "host0", clear)]
+    found = host_quality.document_verdicts(spark.createDataFrame(made, SCHEMA)).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == {*range(1000), 3000}
+
+
 def test_mix_meets_its_targets(docs, rows, nothing):
     found = mixing.mixed_sizes(docs).collect()
     assert len(found) == len(rows)

@@ -3,9 +3,11 @@
 Every document is measured and tested by per-document rules. Failures are summed by
 host, each host's failure rate is drawn towards the rate of all hosts by a beta prior
 fitted to the hosts themselves (a host with few documents is judged mostly by the
-prior), and the verdict goes back to the documents: on a host whose rate stays high,
-a document that breaks any rule goes; elsewhere only the base rules remove documents.
-A document that breaks no rule is kept whatever its host.
+prior), and the rate sets how far the documents of a host may go beyond the limits of
+the further rules: up to twice the limit on a host without failures, less the worse its
+record is, and no further than the limit on a poor host. So a clear breach removes a
+document anywhere and a slight one only where others fail, too. The base rules are the
+same for all hosts. A document that breaks no rule is kept whatever its host.
 
 Defined results: a missing text has no words and fails; a missing host is a host of
 its own; equal rows are judged alike; an empty table gives an empty result.
@@ -23,13 +25,15 @@ from vesselflow.operators.sizing import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 5  # words in a window that counts as repeated
+POOR = 0.7  # a host with this failure rate is poor, however the others do
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def measure(docs: DataFrame, columns: Sequence[str], host: str = "source") -> DataFrame:
     """One row per document: the given columns as the struct `document`, its host, the
-    measures, and base_failed and rule_failed (any rule, the base rules included)."""
+    measures, base_failed, and excess: the greatest ratio of a measure to its limit in
+    the further rules, which are broken above 1."""
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"), F.col(host).alias("host"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -65,40 +69,45 @@ def measure(docs: DataFrame, columns: Sequence[str], host: str = "source") -> Da
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0)),
     }).drop("windows")
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rule_failed = (
-        (10 * F.col("n_symbols") > F.col("n_words"))
-        | (10 * F.col("n_dup_lines") > 3 * F.col("n_lines"))
-        | ~(F.col("word_chars") / F.greatest("n_words", F.lit(1))).between(3, 12)
+    n_words, word_chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
+    excess = F.greatest(
+        10 * F.col("n_symbols") / n_words, 10 * F.col("n_dup_lines") / (3 * F.greatest("n_lines", F.lit(1))),
+        word_chars / (12 * n_words), 3 * n_words / word_chars,
     )
-    return rows.select("document", "host", *MEASURES, base_failed.alias("base_failed"), (base_failed | rule_failed).alias("rule_failed"))
+    return rows.select("document", "host", *MEASURES, base_failed.alias("base_failed"), excess.alias("excess"))
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """host, n_docs, n_failed and rate: the failure rate under the fitted beta prior.
+    """host, n_docs, n_failed (by any rule), rate: the failure rate under the fitted beta
+    prior, and allowed: the greatest excess that the host's documents may have. It falls
+    from 2 at a rate of 0 to 1 at twice the mean rate, or at POOR if that is less.
 
     The prior's mean is the mean rate of the hosts and its strength follows from how
     much the rates differ beyond what chance gives hosts of their size.
     """
     hosts = measured.groupBy("host").agg(
-        F.count("*").alias("n_docs"), F.sum(F.col("rule_failed").cast("long")).alias("n_failed"),
+        F.count("*").alias("n_docs"), F.sum((F.col("base_failed") | (F.col("excess") > 1)).cast("long")).alias("n_failed"),
     ).checkpoint()
     own = F.col("n_failed") / F.col("n_docs")
     mean, spread, inverse = hosts.select(F.avg(own), F.var_pop(own), F.avg(1 / F.col("n_docs"))).first()
     if mean is None:
-        return hosts.withColumn("rate", F.lit(None).cast("double"))
+        return hosts.select("*", F.lit(None).cast("double").alias("rate"), F.lit(None).cast("double").alias("allowed"))
     chance = mean * (1 - mean)
     beyond = spread - chance * inverse
     strength = min(max(chance / beyond - 1, 1.0), 1e6) if beyond > 0 else 1e6
-    return hosts.withColumn("rate", (F.col("n_failed") + strength * mean) / (F.col("n_docs") + strength))
-
-
-def judge(measured: DataFrame, rates: DataFrame, most: float = 0.7) -> DataFrame:
-    """measured with kept: false for documents that fail a base rule, or any rule on a
-    host whose rate is above `most`."""
-    poor = broadcast_if_small(rates.where(F.col("rate") > most).select(F.col("host").alias("poor_host"), F.lit(True).alias("poor")))
-    judged = measured.join(poor, F.col("host").eqNullSafe(F.col("poor_host")), "left")
-    poor_host = F.coalesce("poor", F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~(poor_host & F.col("rule_failed"))).drop("poor", "poor_host")
+    rate = (F.col("n_failed") + strength * mean) / (F.col("n_docs") + strength)
+    poor = min(2 * mean, POOR) or POOR
+    return hosts.withColumn("rate", rate).withColumn("allowed", 2 - F.least(F.col("rate") / poor, F.lit(1.0)))
+
+
+def judge(measured: DataFrame, rates: DataFrame) -> DataFrame:
+    """measured with kept: false for documents that fail a base rule or exceed the limits
+    of the further rules by more than their host's record allows."""
+    # On hosts without failures no document exceeds a limit.
+    failing = broadcast_if_small(rates.where("n_failed > 0").select(F.col("host").alias("failing_host"), "allowed"))
+    judged = measured.join(failing, F.col("host").eqNullSafe(F.col("failing_host")), "left")
+    within = F.col("excess") <= F.coalesce("allowed", F.lit(1.0))
+    return judged.withColumn("kept", ~F.col("base_failed") & within).drop("allowed", "failing_host")
 
 
 def document_verdicts(docs: DataFrame) -> DataFrame:
