@@ -165,6 +165,23 @@ def test_reworded_benchmark_questions_are_found(spark, docs, nothing):
     assert contamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_questions_are_found_beside_variants_of_them(spark):
+    # Made-up questions of one template; each document asks one as it is and others with other values.
+    def ask(seed):
+        rng = random.Random(seed)
+        name, other = rng.sample(["Anna", "Boris", "Clara", "David", "Emma", "Frank"], 2)
+        a, b, c = rng.sample(range(10, 99), 3)
+        return f"If {name} buys {a} red apples for {b} cents each and {other} eats {c} of them how much money does {name} spend at the old market"
+
+    items = spark.createDataFrame([(i, ask(i)) for i in range(20)], "item_id long, text string")
+    made = [(i, "a", f"{ask(100 + i)}. {words(i, 30)} {ask(i)}. {ask(200 + i)}") for i in range(20)]
+    # The last one has a word put in, and one its parts apart.
+    made += [(50, "a", ask(5).replace("old market", "very old market")), (51, "a", ask(6).replace(" how much", f" {words(7, 90)} how much"))]
+    found = {(r.doc_id, r.item_id): r.reworded for r in contamination.find_leaks(spark.createDataFrame(made, SCHEMA), items).collect()}
+    assert {(i, i): found.get((i, i)) for i in range(20)} == {(i, i): False for i in range(20)}
+    assert found[50, 5] is False and found[51, 6] is False
+
+
 def test_secrets_by_form_and_by_guesses(spark, nothing):
     # All credentials here are made up for the test.
     texts = ["password = hunter42x", "AKIA" + "Z9" * 9, "deadbeef" * 4, 'pwd: "kV9#tq!Lw2@x"', "pwd: changeme2024", "é token=abc", None, ""]

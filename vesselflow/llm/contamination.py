@@ -5,7 +5,9 @@ typed placeholders, everything else stays as lower-case words. Windows of five t
 words are hashed and joined with those of the benchmark. An item counts as found in a
 document when enough of its windows stand there and the placeholders agree: each value
 of the item is replaced by one and the same value throughout, so a question asked with
-other numbers is caught, but not a text that merely has the same turns of phrase.
+other numbers is caught, but not a text that merely has the same turns of phrase. A
+document may hold a question several times with different values, so the placeholders
+are compared for each place where the item may begin.
 
 Defined results: missing and empty texts, and items with fewer words than a window,
 match nothing; equal documents and equal items each give their own rows; an empty
@@ -14,6 +16,8 @@ table on either side gives an empty result; texts are searched whole.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,10 +80,46 @@ def template_windows(batches: Iterator[pa.RecordBatch], wanted: HashSet | None =
             ], names=["id", "at", "named", "hash", "size", "slots"])
 
 
+def find_occurrence(size: int, matches: list[dict], least: float) -> tuple[int, bool] | None:
+    """The number of windows of an item of `size` windows in its best occurrence in a
+    document, and whether all occurrences have other values; None if there is none.
+
+    matches: for each window of the item (at) that stands in the document, where the item
+    would begin (start) and which values took the place of which (swaps). For every such
+    beginning, each window is taken where it stands nearest to its expected place: first
+    only those exactly there, then those moved by up to half an item (words were put in
+    or left out), then all (its parts stand apart).
+    """
+    places: dict[int, dict[int, list]] = defaultdict(dict)
+    for m in matches:
+        places[m["at"]][m["start"]] = [(s["kind"], s["item"], s["doc"]) for s in m["swaps"]]
+    starts = {at: sorted(found) for at, found in places.items()}
+    most, reworded = 0, True
+    for begin, _ in Counter(start for found in starts.values() for start in found).most_common():
+        nearest = []
+        for at, found in starts.items():
+            i = bisect_left(found, begin)
+            start = min(found[max(i - 1, 0) : i + 1], key=lambda start: abs(start - begin))
+            nearest.append((abs(start - begin), places[at][start]))
+        for reach in (0, (size + WINDOW) // 2, float("inf")):
+            taken = [swaps for distance, swaps in nearest if distance <= reach]
+            if len(taken) < size * least:
+                continue
+            swaps = {swap for window in taken for swap in window}
+            values = len({(kind, item) for kind, item, _ in swaps})
+            if 10 * (len(swaps) - values) <= 2 * values:
+                most = max(most, len(taken))
+                reworded = reworded and any(item != doc for _, item, doc in swaps)
+        if most == size and not reworded:
+            break
+    return (most, reworded) if most else None
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """doc_id, item_id, n_windows, share and reworded for each benchmark item found in a
     document: how many of the item's windows stand there, their share of all its windows
-    (at least `least`), and whether placeholders hold other values than the item's.
+    (at least `least`), and whether placeholders hold other values than the item's
+    wherever it occurs.
     A document and item are recognised by their ids."""
     as_id = lambda df, key: df.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     items = as_id(benchmark, "item_id").mapInArrow(template_windows, WINDOWS).checkpoint()
@@ -92,22 +132,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return template_windows(batches, None if wanted is None else HashSet(wanted.value))
 
-    hits = as_id(docs, "doc_id").mapInArrow(search, WINDOWS).select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("doc_slots"))
+    hits = as_id(docs, "doc_id").mapInArrow(search, WINDOWS).select(
+        F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "hash", F.col("slots").alias("doc_slots"))
     items = items.select(F.col("id").alias("item_id"), "at", "named", "hash", "size", "slots")
-    # One row for each item window found in a document, however often it stands there.
-    pairs = hits.join(items, "hash").groupBy("doc_id", "item_id", "named", "at").agg(
-        F.first("size").alias("size"), F.min(F.struct("slots", "doc_slots")).alias("pair"),
-    )
-    swaps = F.transform("pair.slots", lambda slot, i: F.struct(
-        slot["kind"].alias("kind"), slot["value"].alias("item"), F.get("pair.doc_slots", i)["value"].alias("doc")))
-    found = pairs.groupBy("doc_id", "item_id", "named").agg(
-        F.count("*").alias("n_windows"), F.first("size").alias("size"), F.array_distinct(F.flatten(F.collect_list(swaps))).alias("swaps"),
-    ).where(F.col("n_windows") >= F.col("size") * least)
-    values = F.size(F.array_distinct(F.transform("swaps", lambda s: F.struct(s["kind"], s["item"]))))
-    return found.where(10 * (F.size("swaps") - values) <= 2 * values).groupBy("doc_id", "item_id").agg(
-        F.max("n_windows").alias("n_windows"), F.max(F.col("n_windows") / F.col("size")).alias("share"),
-        F.min(F.exists("swaps", lambda s: s["item"] != s["doc"])).alias("reworded"),
-    )
+    swaps = F.transform("slots", lambda slot, i: F.struct(
+        slot["kind"].alias("kind"), slot["value"].alias("item"), F.get("doc_slots", i)["value"].alias("doc")))
+    match = F.struct("at", (F.col("doc_at") - F.col("at")).alias("start"), swaps.alias("swaps"))
+    pairs = hits.join(items, "hash").groupBy("doc_id", "item_id", "named").agg(
+        F.first("size").alias("size"), F.collect_list(match).alias("matches"),
+    ).where(F.size(F.array_distinct("matches.at")) >= F.col("size") * least)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_pylist()
+            found = [find_occurrence(size, matches.as_py(), least) for size, matches in zip(sizes, batch.column(3))]
+            here = [i for i, occurrence in enumerate(found) if occurrence]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(here, pa.int64())), batch.column(1).take(pa.array(here, pa.int64())),
+                pa.array([found[i][0] for i in here], pa.int64()), pa.array([found[i][0] / sizes[i] for i in here], pa.float64()),
+                pa.array([found[i][1] for i in here], pa.bool_()),
+            ], names=["doc_id", "item_id", "n_windows", "share", "reworded"])
+
+    found = pairs.select("doc_id", "item_id", "size", "matches").mapInArrow(
+        check, "doc_id long, item_id long, n_windows long, share double, reworded boolean")
+    return found.groupBy("doc_id", "item_id").agg(
+        F.max("n_windows").alias("n_windows"), F.max("share").alias("share"), F.min("reworded").alias("reworded"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
