@@ -237,3 +237,11 @@ def test_language_model_beats_single_words_on_held_out_texts(spark, nothing):
     assert {r.n_tokens for r in found if r.doc_id in (1000, 1001)} == {1}
     assert all(r.score < 0 for r in found)
     assert language_model.score_texts(nothing).count() == 0
+
+
+def test_language_model_learns_what_follows_rarer_words(spark):
+    # Made-up texts of 1500 equally frequent words; each word's group decides the next one's.
+    rng = random.Random(5)
+    made = [(i, "a", " ".join(f"w{20 * rng.randrange(75) + (i + k) % 20}" for k in range(200))) for i in range(1500)]
+    held = [r for r in language_model.score_texts(spark.createDataFrame(made, SCHEMA)).collect() if r.held_out]
+    assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)

@@ -1,14 +1,18 @@
 """Score texts with a log-bilinear language model learned from the corpus.
 
-The model predicts each word from the one before it. The most frequent words are each a
-class and all others share one; a context vector times the classes' word vectors, plus
-a bias, gives the class scores, and one matrix product over all contexts normalises
-them. Within the shared class, words have their smoothed share of the counts, so every
-text has a proper probability, unseen words included.
+The model predicts each word from the one before it. Each frequent word is a class and
+all others share one. The classes have a vector as context and one as word; the product
+of the two, plus a bias, says how much likelier a word is after a context than anywhere,
+and the sum over all classes normalises it. Within the shared class, words have their
+smoothed share of the counts, so every text has a proper probability, unseen words
+included. The number of classes grows with the square root of the corpus, as its
+vocabulary does, so the sums for all contexts take time in proportion to the corpus.
 
 Word counts and counts of neighbouring classes are summed over all training documents
-by Spark. The vectors are fitted to the latter by noise-contrastive estimation: since
-the counts hold every pair, its objective is computed in full instead of on samples.
+by Spark; only pairs that occur are stored. The vectors are fitted to them by
+noise-contrastive estimation with sampled noise words: those of the contexts while those
+of the words stay as they are, then the other way round. Each vector then depends on
+its own pairs only, so Spark fits them in parallel.
 
 Defined results: a missing or empty text is just its end; equal rows get equal scores;
 an empty table gives an empty result; texts are scored whole.
@@ -25,11 +29,15 @@ from pyspark.sql import functions as F
 
 from vesselflow.llm.words import hash_words
 
-CLASSES = 512  # the end of a text, the most frequent words, and the class of all others
-END, OTHERS = 0, CLASSES - 1
+END, OTHERS = 0, 1  # the classes of the end of a text and of all words without their own
+LEAST_OWN = 510  # words with a class of their own, if there are so many
+OWN_PER_ROOT = 4  # such words for the square root of the number of all words
 DIMENSIONS = 16
 NOISE = 10  # noise words for each true one
-STEPS = 300
+SAMPLES = 512  # noise words drawn for each round, weighted to make up that number
+ROUNDS, STEPS = 4, 12
+PRIOR = 5.0  # pairs that the pull of each vector towards zero weighs as much as
+CHUNK = 1 << 17  # pairs or tokens whose vectors are held at once
 # A word is looked up in every worker if it makes up at least this part of all words.
 # So there are at most 4 million of them (64 MB), whatever the corpus.
 FREQUENT = 4_000_000
@@ -47,9 +55,10 @@ class Lexicon:
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        top = np.lexsort((self.words, -self.counts))[: CLASSES - 2]
+        top = np.lexsort((self.words, -self.counts))[: max(LEAST_OWN, int(OWN_PER_ROOT * counts.sum() ** 0.5))]
         self.classes = np.full(len(words), OTHERS, np.int32)
-        self.classes[top] = np.arange(1, len(top) + 1)
+        self.classes[top] = np.arange(2, len(top) + 2)
+        self.class_counts = np.concatenate(([0, 0], self.counts[top]))
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count (0 for words not here) and the class of each word."""
@@ -66,32 +75,112 @@ def with_ends(values: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
     return np.insert(values, offsets[1:], end)
 
 
-def pair_cells(classes: np.ndarray) -> np.ndarray:
-    """The cell of a context by class table for each token; the first follows an end."""
-    return np.concatenate(([END], classes[:-1])).astype(np.int64) * CLASSES + classes
+def contexts_of(classes: np.ndarray) -> np.ndarray:
+    """The class before each token; the first follows an end."""
+    return np.concatenate(([END], classes[:-1])).astype(classes.dtype)
 
 
-def fit(pairs: np.ndarray) -> np.ndarray:
-    """log10 probability of each class (column) after each context (row), from the counts of
-    the pairs."""
-    share = pairs / max(pairs.sum(), 1)
-    noise = (pairs.sum(axis=0) + 1) / (pairs.sum() + CLASSES)
-    rng = np.random.Generator(np.random.PCG64(3))
-    model = [rng.normal(0, 0.1, (CLASSES, DIMENSIONS)), rng.normal(0, 0.1, (CLASSES, DIMENSIONS)), np.log(noise)]
-    contrast = NOISE * share.sum(axis=1)[:, None] * noise
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model]
+def fit_rows(own: np.ndarray, starts: np.ndarray, others: np.ndarray, counts: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """The rows of `own` fitted to their pairs: those of row i begin at starts[i] and have
+    the rows `others` on the other side. The last column of a row is its bias."""
+    own, sums = own.copy(), np.add.reduceat(counts, starts)
+    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(counts))))
+    with_one = lambda rows: np.concatenate((rows[:, :-1], np.ones((len(rows), 1), np.float32)), axis=1)
+    pairs, drawn = with_one(others), with_one(noise)
+    is_true = lambda scores: 1 / (1 + np.exp(np.log(np.float32(NOISE)) - scores))
+    mean, square = np.zeros_like(own), np.zeros_like(own)
     for step in range(1, STEPS + 1):
-        context, word, bias = model
-        true = 1 / (1 + np.exp(np.log(NOISE * noise) - (context @ word.T + bias)))  # that a pair is no noise
-        slope = share * (1 - true) - contrast * true
-        for p, (mean, square), up in zip(model, moments, (slope @ word, slope.T @ context, slope.sum(axis=0))):
-            mean += 0.1 * (up - mean)
-            square += 0.01 * (up * up - square)
-            p += 0.05 * (1 - step / (STEPS + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-10)
-    context, word, bias = model
-    scores = context @ word.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+        missed = counts * (1 - is_true(np.einsum("ij,ij->i", own[row], pairs) + others[:, -1]))
+        taken = is_true(own @ drawn.T + noise[:, -1]) * (NOISE * sums / len(noise))[:, None]
+        up = np.add.reduceat(missed[:, None] * pairs, starts) - taken @ drawn - PRIOR * own
+        up /= (sums + PRIOR)[:, None]
+        mean += 0.2 * (up - mean)
+        square += 0.1 * (up * up - square)
+        own += 0.3 * (1 - step / (STEPS + 1)) * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.9**step)) + 1e-6)
+    return own
+
+
+def fit_side(groups: DataFrame, own: np.ndarray, other: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """The vectors of one side, fitted to those of the other. groups: class, others (the
+    classes it is paired with) and counts."""
+    shared = groups.sparkSession.sparkContext.broadcast((own, other, noise))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, other, noise = shared.value
+        for batch in batches:
+            at = 0
+            ends = np.cumsum(batch.column(1).value_lengths().to_numpy())
+            while at < len(batch):
+                before = ends[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(ends, before + CHUNK, "right")))
+                part = batch.slice(at, to - at)
+                classes, others = part.column(0).to_numpy(), part.column(1).flatten().to_numpy()
+                starts = np.concatenate(([0], ends[at : to - 1] - before))
+                fitted = fit_rows(own[classes], starts, other[others], part.column(2).flatten().to_numpy().astype(np.float32), other[noise])
+                vectors = pa.FixedSizeListArray.from_arrays(pa.array(fitted.ravel()), fitted.shape[1]).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([part.column(0), vectors], names=["class", "vector"])
+                at = to
+
+    found = groups.mapInArrow(fit, "class int, vector array<float>").toArrow().combine_chunks()
+    fitted = own.copy()
+    if len(found):
+        fitted[found["class"].to_numpy()] = found["vector"].combine_chunks().flatten().to_numpy().reshape(len(found), -1)
+    shared.destroy()
+    return fitted
+
+
+class Model:
+    """Vectors of contexts and words, and the logarithm of each class's share."""
+
+    def __init__(self, context: np.ndarray, word: np.ndarray, share: np.ndarray):
+        self.context, self.word = np.ascontiguousarray(context[:, :-1]), np.ascontiguousarray(word[:, :-1])
+        self.bias = (word[:, -1] + np.log(share)).astype(np.float32)
+        self.sums = np.zeros(len(share))
+
+    def log_sums(self, classes: np.ndarray) -> np.ndarray:
+        """The logarithm of the sum over all words after each of these contexts."""
+        size, out = max(1, (1 << 22) // len(self.bias)), []
+        for at in range(0, len(classes), size):
+            scores = self.context[classes[at : at + size]] @ self.word.T + self.bias
+            top = scores.max(axis=1, keepdims=True)
+            out.append(top[:, 0] + np.log(np.exp(scores - top).sum(axis=1, dtype=np.float64)))
+        return np.concatenate(out) if out else np.zeros(0)
+
+    def chances(self, tokens: np.ndarray) -> np.ndarray:
+        """log10 probability of the class of each token after the one before it."""
+        contexts, out = contexts_of(tokens), np.empty(len(tokens))
+        for at in range(0, len(tokens), CHUNK):
+            c, w = contexts[at : at + CHUNK], tokens[at : at + CHUNK]
+            out[at : at + CHUNK] = np.einsum("ij,ij->i", self.context[c], self.word[w]) + self.bias[w] - self.sums[c]
+        return out / np.log(10)
+
+
+def train(pairs: DataFrame, class_counts: np.ndarray) -> Model:
+    """The model for the counts n of the pairs of context and word."""
+    spark = pairs.sparkSession
+    pairs = pairs.groupBy("context", "word").agg(F.sum("n").alias("n")).checkpoint()
+    sides = [
+        pairs.groupBy(F.col(own).alias("class")).agg(F.collect_list(other).alias("others"), F.collect_list("n").alias("counts")).checkpoint()
+        for own, other in (("context", "word"), ("word", "context"))
+    ]
+    share = (class_counts + 1) / (class_counts + 1).sum()
+    rng = np.random.Generator(np.random.PCG64(3))
+    context = np.zeros((len(share), DIMENSIONS + 1), np.float32)
+    word = rng.normal(0, 0.5, context.shape).astype(np.float32)
+    word[:, -1] = 0
+    for _ in range(ROUNDS):
+        context = fit_side(sides[0], context, word, rng.choice(len(share), SAMPLES, p=share))
+        word = fit_side(sides[1], word, context, rng.choice(len(share), SAMPLES, p=share))
+    model = Model(context, word, share)
+    shared = spark.sparkContext.broadcast(model)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.log_sums(batch.column(0).to_numpy()))], names=["id", "total"])
+
+    sums = spark.range(len(share)).mapInArrow(add_up, "id long, total double").toArrow()
+    model.sums[sums["id"].to_numpy()] = sums["total"].to_numpy()
+    return model
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -112,21 +201,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(lexicon)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
             words = hash_words(batch.column(0))
-            classes = with_ends(shared.value.look_up(words.hashes)[1], words.offsets, END)
-            total += np.bincount(pair_cells(classes), minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+            classes = with_ends(shared.value.look_up(words.hashes)[1], words.offsets, END).astype(np.int64)
+            cells, counts = np.unique(contexts_of(classes) << 32 | classes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array((cells >> 32).astype(np.int32)), pa.array(cells.astype(np.int32)), pa.array(counts),
+            ], names=["context", "word", "n"])
 
-    found = training.mapInArrow(count_pairs, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(CLASSES * CLASSES)
-    pairs[found["cell"].to_numpy()] = found["n"].to_numpy()
-    fitted = spark.sparkContext.broadcast(fit(pairs.reshape(CLASSES, CLASSES)).ravel())
+    class_counts = lexicon.class_counts.copy()
+    class_counts[[END, OTHERS]] = n_ends, n_words - class_counts.sum()
+    fitted = spark.sparkContext.broadcast(train(training.mapInArrow(count_pairs, "context int, word int, n long"), class_counts))
 
     # Add-one counts of the words of the shared class, one unseen word included.
-    own_class = lexicon.classes < OTHERS
+    own_class = lexicon.classes != OTHERS
     others_log = float(np.log10(n_words - int(lexicon.counts[own_class].sum()) + n_distinct - (n_ends > 0) - int(own_class.sum()) + 1))
     all_log, end_log = float(np.log10(n_train + n_distinct + 1)), float(np.log10(n_ends + 1))
 
@@ -139,7 +227,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             counts, classes = shared.value.look_up(words.hashes)
             logs = np.log10(counts + 1.0)
             tokens = with_ends(classes, words.offsets, END)
-            chances = fitted.value[pair_cells(tokens)]
+            chances = fitted.value.chances(tokens)
             others = np.where(classes == OTHERS, logs - others_log, 0.0)
             starts = words.offsets[:-1] + np.arange(len(batch))
             sums = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[words.offsets])
