@@ -143,11 +143,12 @@ def test_mix_meets_its_targets(docs, rows, nothing):
     assert mixing.mixed_sizes(nothing).count() == 0
 
 
-def test_training_order_cuts_the_last_copy_and_keeps_columns(docs):
+def test_training_order_holds_whole_texts_and_keeps_columns(docs, rows):
     clashing = docs.selectExpr("*", "1 AS size", "2 AS target", "3 AS position", "4 AS words")
     order = mixing.training_order(clashing).collect()
     assert [r.position for r in order] == sorted(r.position for r in order)
     assert all(len(WORD.findall(r.text)) == r.copy_words for r in order)
+    assert {(r.doc_id, r.text) for r in order} <= {(doc_id, text) for doc_id, _, text in rows}
     assert {"size", "target", "words"} <= set(order[0].asDict())
 
 

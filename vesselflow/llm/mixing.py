@@ -136,13 +136,11 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
 
 def training_order(docs: DataFrame) -> DataFrame:
     """The mixed corpus: a row for each use of a document, sorted by training position,
-    with the columns of docs and copy_words and position. A copy that the end of its
-    source's target cuts holds the text up to there."""
+    with the columns of docs and copy_words and position. Texts are never cut: a copy in
+    which its source's target ends is there as a whole if at least half of it is within
+    the target, and else left out."""
     columns = [c for c in docs.columns if c not in ("copy_words", "position")]
-    uses = mix(docs, columns).select("document", "size", F.inline("copies"))
-    pieces = F.regexp_extract_all("document.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), ""))
-    text = text.otherwise(F.col("document.text")).alias("text")
+    uses = mix(docs, columns).select("document", "size", F.inline("copies")).where(2 * F.col("words") >= F.col("size"))
     return uses.select(
-        *[text if c == "text" else F.col(f"document.`{c}`") for c in columns], F.col("words").alias("copy_words"), "position",
+        *[F.col(f"document.`{c}`") for c in columns], F.col("size").alias("copy_words"), "position",
     ).orderBy("position", "doc_id")
