@@ -195,7 +195,6 @@ def test_batch_job_plan_never_shuffles_the_lines(spark, tables_root):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
-    exchanges = re.findall(r"(?<!Broadcast)Exchange (\w+)\(([^)]*)\)", final)
-    # Only the distinct set of plain file paths is shuffled (and then broadcast).
-    assert exchanges and all(kind == "hashpartitioning" and "plain_path" in keys for kind, keys in exchanges)
+    # The set of plain file paths is stored before and broadcast.
+    assert not re.findall(r"(?<!Broadcast)Exchange ", final)
     assert "BroadcastHashJoin" in final and "Python" not in final

@@ -77,3 +77,12 @@ def test_every_requested_day_is_shown(spark, work_dir, capsys):
     args = ["land-days", "--zone", work_dir, "--target", os.path.join(work_dir, "table"), "--days", *days]
     assert run(build_parser().parse_args(args), spark) == 0
     assert capsys.readouterr().out.count("missing") == 25
+
+
+def test_latest_shows_as_many_records_as_asked_for(spark, work_dir, capsys):
+    from vesselflow.schemas import ACCEPTED_COLUMNS
+
+    rows = spark.range(60).selectExpr(*[f"{'id' if c == 'offset' else 'NULL'} AS `{c}`" for c in ACCEPTED_COLUMNS])
+    rows.selectExpr(*[f"CAST(`{c}` AS long) AS `{c}`" for c in ACCEPTED_COLUMNS]).write.parquet(f"{work_dir}/accepted")
+    assert run(build_parser().parse_args(["latest", "--accepted", f"{work_dir}/accepted", "-n", "50"]), spark) == 0
+    assert capsys.readouterr().out.count("|NULL|") >= 50

@@ -84,7 +84,7 @@ ROUTING = [
     (b'{"mmsi":1,"extra":true}', "accepted", "accepted"),
     (b'{"mmsi":1} tail', "accepted", "accepted"),
     (b'  {"mmsi":1,"latitude":999}', "accepted", "accepted"),
-    (b'{"mmsi":1,"base_date_time":"2024-01-01T00:10:03"}', "accepted", "accepted"),
+    (b'{"mmsi":1,"base_date_time":"2025-07-09T05:44:31"}', "accepted", "accepted"),
     (b'{"data":{"mmsi":1}}', "accepted", "accepted"),
 ]
 
@@ -109,7 +109,7 @@ def test_accepted_fields_and_time(spark):
     values = [
         b'{"mmsi": 211000517, "base_date_time": "2023-11-18 21:47:36", "longitude": 8.0625, "latitude": 54.1875, "sog": 11.5, "cog": 303.0}',
         b'{"mmsi": 1, "base_date_time": "2025-01-16 19:17:12.250", "longitude": 2, "latitude": null}',
-        b'{"mmsi": 2, "base_date_time": "2024-01-01T00:10:03"}',
+        b'{"mmsi": 2, "base_date_time": "2025-07-09T05:44:31"}',
     ]
     acc = envelopes.accepted_events(envelopes.parse_envelopes(records(spark, values)), "2026-01-01 00:00:00")
     rows = {r.offset: r for r in acc.collect()}

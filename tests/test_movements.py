@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 import zstandard
 
-from vesselflow.operators.tracks import box_visits
+from vesselflow.operators.tracks import box_visits, daily_tracks
 from vesselflow.plans.movement_queries import merge_history
 from vesselflow.schemas import EVENT_FIELDS, KAFKA_RECORD_SCHEMA
 from vesselflow.sources.archive_contents import CONTENT_FIELDS, archive_content_lines, unreadable_contents
@@ -40,6 +40,12 @@ def test_visit_goes_on_over_midnight_only_without_a_break(spark):
     assert [(str(v.entered_at), str(v.left_at), v.positions) for v in found] == [(times[0], times[2], 3), (times[4], times[4], 1)]
 
 
+def test_distance_of_one_position_and_of_a_quarter_meridian(spark):
+    lines = [("7", "2025-01-01 10:00:00", "0", "0", None, None), ("8", "2025-01-01 10:00:00", "5", "0", None, None), ("8", "2025-01-01 20:00:00", "5", "90", None, None)]
+    found = {t.mmsi: t.distance_km for t in daily_tracks(spark.createDataFrame(lines, TEXT_EVENT)).collect()}
+    assert found[7] == 0 and abs(found[8] - 6371 * 3.141592653589793 / 2) < 1e-6
+
+
 def test_snapshots_go_on_after_a_restart_and_ignore_late_positions(spark, work_dir):
     source = f"{work_dir}/in/records.parquet"
     arrivals = [

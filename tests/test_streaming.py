@@ -291,3 +291,16 @@ def test_timeout_of_a_bounded_run_is_an_error():
     with pytest.raises(TimeoutError, match="rejected"):
         IngestQueries({"accepted": EndedQuery(False), "rejected": slow}).await_all(timeout_seconds=0.01)
     assert not slow.isActive
+
+
+def test_every_batch_of_a_long_run_is_counted(spark, work_dir):
+    from vesselflow.streaming.progress import progress_totals
+
+    spark.range(150).repartition(150).write.parquet(f"{work_dir}/in")
+    files = len([f for f in os.listdir(f"{work_dir}/in") if f.endswith(".parquet")])
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/in")
+    with progress_totals(spark) as totals:
+        query = stream.writeStream.format("noop").option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        batches, rows = totals.of(query)
+    assert files > 100 and (batches, rows) == (files, 150)

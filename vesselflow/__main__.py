@@ -160,7 +160,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         from vesselflow.sources.tables import read_table
 
         register_view(read_table(spark, args.accepted), "ais")
-        latest_records_sql(spark, "ais", args.n).show(truncate=False)
+        latest_records_sql(spark, "ais", args.n).show(args.n, truncate=False)
         return 0
     raise ValueError(args.command)
 

@@ -38,10 +38,11 @@ def track_points(lines: DataFrame) -> DataFrame:
 
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Distance in km between two points in degrees on a sphere (haversine formula)."""
+    """Distance in km between two points in degrees on a sphere (haversine formula); NULL
+    if a coordinate is."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
     chord = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
 
 
 def daily_tracks(lines: DataFrame) -> DataFrame:

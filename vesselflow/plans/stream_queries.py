@@ -20,6 +20,7 @@ from vesselflow.schemas import EVENT_FIELDS, KAFKA_RECORD_SCHEMA, LINEAGE_COLUMN
 from vesselflow.sources.tables import read_table, stream_table
 from vesselflow.streaming.guard import SinkCheckpointMismatch
 from vesselflow.streaming.ingest import AVAILABLE_NOW, IngestQueries, start_clean_ingest, start_ingest
+from vesselflow.streaming.progress import progress_totals
 from vesselflow.streaming.routed import start_routed_ingest
 from vesselflow.streaming.snapshots import daily_health, last_positions, start_snapshot
 
@@ -136,20 +137,16 @@ def stream_wait_and_stop(spark: SparkSession, root: str) -> DataFrame:
     batches with input, the input rows it read and the rows its table holds.
     """
     folders = IngestFolders.fresh(spark, "wait")
-    handles = start_ingest(kafka_stream(spark, root), folders.accepted, folders.rejected, folders.checkpoints)
-    for query in handles.queries.values():
-        query.processAllAvailable()
-    handles.accepted.stop()
-    handles.await_any_then_stop()
     rows = []
-    for name, query, path in (
-        ("accepted", handles.accepted, folders.accepted),
-        ("rejected", handles.rejected, folders.rejected),
-    ):
-        progress = query.recentProgress
-        batches = len([p for p in progress if p.get("numInputRows", 0) > 0])
-        input_rows = sum(int(p.get("numInputRows", 0)) for p in progress)
-        rows.append((name, bool(query.isActive), batches, input_rows, read_table(spark, path).count()))
+    with progress_totals(spark) as totals:
+        handles = start_ingest(kafka_stream(spark, root), folders.accepted, folders.rejected, folders.checkpoints)
+        for query in handles.queries.values():
+            query.processAllAvailable()
+        handles.accepted.stop()
+        handles.await_any_then_stop()
+        for name, path in (("accepted", folders.accepted), ("rejected", folders.rejected)):
+            query = handles.queries[name]
+            rows.append((name, bool(query.isActive), *totals.of(query), read_table(spark, path).count()))
     return spark.createDataFrame(rows, WAIT_SCHEMA)
 
 

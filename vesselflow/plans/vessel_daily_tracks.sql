@@ -38,7 +38,9 @@ steps AS (
     WINDOW track AS (PARTITION BY mmsi, CAST(time AS DATE) ORDER BY time)
 )
 SELECT mmsi, day, count(*) AS positions, min(time) AS first_time, max(time) AS last_time,
-       coalesce(sum(2 * 6371 * asin(sqrt(least(1, pow(sin((lat - lat0) / 2), 2)
-           + cos(lat) * cos(lat0) * pow(sin((lon - lon0) / 2), 2))))), 0) AS distance_km
-FROM steps
+       coalesce(sum(2 * 6371 * asin(sqrt(CASE WHEN chord > 1 THEN 1 ELSE chord END))), 0) AS distance_km
+FROM (
+    SELECT *, pow(sin((lat - lat0) / 2), 2) + cos(lat) * cos(lat0) * pow(sin((lon - lon0) / 2), 2) AS chord
+    FROM steps
+)
 GROUP BY mmsi, day
