@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesselflow.llm import (
-    contamination, host_quality, html_text, language_model, mixing, near_duplicates, repeats, secrets, token_counts, warc,
+    contamination, host_quality, html_text, importance, language_model, mixing, near_duplicates, nearest, repeats, secrets, token_counts, warc,
 )
 from vesselflow.plans.workspace import discard, new_work_dir
 
@@ -73,3 +73,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return nearest.nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark."""
+    return importance.importance_draw(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
