@@ -42,14 +42,15 @@ class SortedLists:
         self.order = np.argsort(values, axis=0)
 
     def read(self, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Rows not met before, their scores, and the most that any row still unseen can have."""
+        """Rows not met before, their scores, and the most that any row still unseen can have.
+        Once fewer rows are unseen than the lists would be read on, these come together."""
         n, used = len(self.ids), np.flatnonzero(anchor)
         unseen, begin, depth = np.ones(n, bool), 0, DEPTH if len(used) else n
         while begin < n:
-            end = min(begin + depth, n)
-            places = np.arange(begin, end)[:, None]
+            end = n if np.count_nonzero(unseen) <= depth * len(used) else min(begin + depth, n)
             met = np.zeros(n, bool)
             if end < n:
+                places = np.arange(begin, end)[:, None]
                 met[self.order[np.where(anchor[used] > 0, n - 1 - places, places), used]] = True
                 last = self.order[np.where(anchor[used] > 0, n - end, end - 1), used]
                 threshold = float(self.values[last, used] @ anchor[used])
@@ -57,7 +58,7 @@ class SortedLists:
                 met[:], threshold = True, -np.inf
             rows = np.flatnonzero(met & unseen)
             unseen[rows] = False
-            yield rows, self.values[rows] @ anchor, threshold
+            yield rows, (self.values @ anchor)[rows] if 4 * len(rows) > n else self.values[rows] @ anchor, threshold
             if not unseen.any():
                 return
             begin, depth = end, depth * 2
@@ -72,9 +73,9 @@ def best_in_windows(lists: SortedLists, anchor: np.ndarray, allowed: np.ndarray,
         rows, scores = np.concatenate((rows, more[keep])), np.concatenate((scores, new[keep]))
         enough = True
         for low, high in zip(lows, highs):
-            inside = scores[(scores >= low) & (scores <= high)]
-            wanted = np.partition(inside, -k)[-k] if len(inside) >= k else low
-            enough &= low > high or threshold < wanted
+            if low <= high and threshold >= low:
+                inside = scores[(scores >= low) & (scores <= high)]
+                enough &= len(inside) >= k and threshold < np.partition(inside, -k)[-k]
         if enough:
             break
     order = np.lexsort((lists.ids[rows], -scores))
