@@ -35,7 +35,7 @@ OWN_PER_ROOT = 4  # such words for the square root of the number of all words
 DIMENSIONS = 16
 NOISE = 10  # noise words for each true one
 SAMPLES = 512  # noise words drawn for each round, weighted to make up that number
-ROUNDS, STEPS = 4, 12
+ROUNDS, STEPS = 3, 12
 PRIOR = 5.0  # pairs that the pull of each vector towards zero weighs as much as
 CHUNK = 1 << 17  # pairs or tokens whose vectors are held at once
 # A word is looked up in every worker if it makes up at least this part of all words.
@@ -55,6 +55,10 @@ class Lexicon:
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
+        # Words begin at the place of their leading bits. With twice as many places as words,
+        # few of them lie behind others there.
+        self.shift = np.uint64(63 - max(4, len(words).bit_length()))
+        self.places = np.searchsorted(self.words >> self.shift, np.arange((1 << (64 - int(self.shift))) + 1, dtype=np.uint64)).astype(np.int32)
         top = np.lexsort((self.words, -self.counts))[: max(LEAST_OWN, int(OWN_PER_ROOT * counts.sum() ** 0.5))]
         self.classes = np.full(len(words), OTHERS, np.int32)
         self.classes[top] = np.arange(2, len(top) + 2)
@@ -64,10 +68,15 @@ class Lexicon:
         """The count (0 for words not here) and the class of each word."""
         if not len(self.words):
             return np.zeros(len(hashes), np.int64), np.full(len(hashes), OTHERS, np.int32)
-        distinct, back = np.unique(hashes, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
-        here = self.words[at] == distinct
-        return np.where(here, self.counts[at], 0)[back], np.where(here, self.classes[at], OTHERS)[back]
+        at = self.places[hashes >> self.shift]
+        last = len(self.words) - 1
+        before = np.flatnonzero(self.words[np.minimum(at, last)] < hashes)
+        while len(before):
+            at[before] += 1
+            before = before[(at[before] <= last) & (self.words[np.minimum(at[before], last)] < hashes[before])]
+        at = np.minimum(at, last)
+        here = self.words[at] == hashes
+        return np.where(here, self.counts[at], 0), np.where(here, self.classes[at], OTHERS).astype(np.int32)
 
 
 def with_ends(values: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
@@ -96,7 +105,7 @@ def fit_rows(own: np.ndarray, starts: np.ndarray, others: np.ndarray, counts: np
         up /= (sums + PRIOR)[:, None]
         mean += 0.2 * (up - mean)
         square += 0.1 * (up * up - square)
-        own += 0.3 * (1 - step / (STEPS + 1)) * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.9**step)) + 1e-6)
+        own += 0.22 * (1 - step / (STEPS + 1)) * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.9**step)) + 1e-6)
     return own
 
 

@@ -28,11 +28,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.llm.near_duplicates import runs
-from vesselflow.llm.words import BASE, INVERSE, HashSet, mixed, powers, text_bytes
+from vesselflow.llm.words import BASE, INVERSE, mixed, powers, text_bytes
 from vesselflow.operators.sizing import broadcast_if_small
 from vesselflow.plans.workspace import discard, new_work_dir
 
@@ -42,7 +43,6 @@ REACH = 128  # grams in a stretch of LEAST bytes; a power of 2
 BEFORE = REACH - 1  # bytes before an anchor that stretches around it can reach
 PIECE = 1 << 18  # bytes that are searched for anchors at once
 ROWS = 250  # texts whose bytes are copied at once
-MOST_GRAMS = 8_000_000  # repeated grams that workers hold (8 bytes each)
 TOGETHER = 2000  # surroundings that one suffix array takes in; larger groups are split by hash
 
 _values = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -85,10 +85,27 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
             step *= 2
         at = np.flatnonzero(most[:n] == grams)
         at = at[(at + low >= core) & (at + low < core + PIECE)]
-        text = np.searchsorted(offsets, at + low, "right") - 1
-        start, end = np.maximum(offsets[text] - low, at - BEFORE), np.minimum(ends[text] - low, at + LEAST)
-        around = rolling(start, end) ^ mixed(((at - start) * 512 + end - at).astype(np.uint64))
-        yield at + low, grams[at], around
+        yield at + low, grams[at], surroundings(rolling, offsets - low, at)
+
+
+def surroundings(rolling: Rolling, offsets: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of what is around these anchors, up to the ends of their texts."""
+    text = np.searchsorted(offsets, at, "right") - 1
+    start, end = np.maximum(offsets[text], at - BEFORE), np.minimum(offsets[text + 1] - 1, at + LEAST)
+    return rolling(start, end) ^ mixed(((at - start) * 512 + end - at).astype(np.uint64))
+
+
+def hashes_of(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What find_anchors gives for anchors known already, in order."""
+    grams, around = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for core in range(0, len(data), PIECE):
+        here = anchors[slice(*np.searchsorted(anchors, (core, core + PIECE)))]
+        if len(here):
+            low = max(0, core - BEFORE)
+            rolling = Rolling(data[low : core + PIECE + LEAST])
+            grams.append(rolling(here - low, here - low + GRAM))
+            around.append(surroundings(rolling, offsets - low, here - low))
+    return np.concatenate(grams), np.concatenate(around)
 
 
 def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,34 +115,13 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS)
 
 
-def repeated_grams(texts: DataFrame) -> DataFrame:
-    """The gram hashes of all anchors that occur more than once."""
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            for _, found, _ in find_anchors(*text_bytes(batch.column(0))):
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["gram"])
-
-    counts = texts.select("text").mapInArrow(grams, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
-    return counts.where("n > 1").select("gram").checkpoint()
-
-
-def repeated_anchors(texts: DataFrame) -> DataFrame:
-    """doc, at, end (of the surroundings), gram and around of each anchor whose gram occurs
-    more than once. Workers get the set of these grams to skip all others, unless it is
-    too large for that and a join has to do it."""
-    repeated = repeated_grams(texts)
-    few = repeated.count() <= MOST_GRAMS
-    wanted = texts.sparkSession.sparkContext.broadcast(repeated.toArrow().column(0).to_numpy().view(np.uint64)) if few else None
+def all_anchors(texts: DataFrame) -> DataFrame:
+    """doc, at, end (of the surroundings), gram and around of each anchor."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = HashSet(wanted.value) if few else None
         for batch in in_parts(batches):
             data, offsets = text_bytes(batch.column(1))
             for at, gram, around in find_anchors(data, offsets):
-                if few:
-                    here = chosen.find(gram)
-                    at, gram, around = at[here], gram[here], around[here]
                 text = np.searchsorted(offsets, at, "right") - 1
                 own, size = at - offsets[text], np.diff(offsets)[text] - 1
                 yield pa.RecordBatch.from_arrays([
@@ -133,8 +129,7 @@ def repeated_anchors(texts: DataFrame) -> DataFrame:
                     pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)),
                 ], names=["doc", "at", "end", "gram", "around"])
 
-    found = texts.select("doc", "text").mapInArrow(anchors, "doc long, at int, end int, gram long, around long")
-    return found if few else found.join(repeated, "gram", "left_semi")
+    return texts.select("doc", "text").mapInArrow(anchors, "doc long, at int, end int, gram long, around long")
 
 
 class Side(NamedTuple):
@@ -180,7 +175,6 @@ def maximal_repeats(segments: list[tuple[bytes, int]]) -> Iterator[tuple[int, li
 
 SEGMENT = "key long, around long, anchor int, segment binary"
 COVERED = "gram long, around long, start int, end int"
-SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -218,40 +212,61 @@ def repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every stretch of LEAST bytes in the surroundings, where it begins before the gram,
     and a hash of both. (Without the gram, BEFORE bytes are left of it.)"""
-    for batch in batches:
-        for row in batch.to_pylist():
-            data = np.frombuffer(row["segment"], np.uint8)
-            place = np.arange(len(data) - BEFORE + 1)
-            start = place - row["anchor"]
-            hashes = Rolling(data)(place, place + BEFORE) ^ mixed(start.astype(np.uint64)) ^ np.int64(row["key"]).astype(np.uint64)
-            same = lambda name: pa.array(np.full(len(start), row[name]))
+    for whole in batches:
+        for row in range(0, len(whole), 500):
+            batch = whole.slice(row, 500)
+            segments = batch.column(3)
+            data = np.frombuffer(b"".join(segments.to_pylist()), np.uint8)
+            sizes = pc.binary_length(segments).to_numpy()
+            many = sizes - BEFORE + 1
+            of = np.repeat(np.arange(len(batch)), many)
+            place = np.arange(len(of)) - np.repeat(np.cumsum(many) - many, many)
+            start, begin = place - batch.column(2).to_numpy()[of], (np.cumsum(sizes) - sizes)[of] + place
+            hashes = Rolling(data)(begin, begin + BEFORE) ^ mixed(start.astype(np.uint64)) ^ batch.column(0).to_numpy().view(np.uint64)[of]
+            rows = pa.array(of)
             yield pa.RecordBatch.from_arrays(
-                [same("key"), same("around"), pa.array(start, pa.int32()), pa.array(hashes.view(np.int64))], names=["gram", "around", "start", "hash"])
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start, pa.int32()), pa.array(hashes.view(np.int64))],
+                names=["gram", "around", "start", "hash"])
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text, cuts in zip(batch.column(0), batch.column(1)):
-            data, cuts = text.as_py().encode(), cuts.as_py()
-            starts = [max(0, c["at"] - BEFORE) for c in cuts]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([c["gram"] for c in cuts], pa.int64()), pa.array([c["around"] for c in cuts], pa.int64()),
-                pa.array([c["at"] - start for c, start in zip(cuts, starts)], pa.int32()),
-                pa.array([data[start : c["at"]] + data[c["at"] + GRAM : c["end"]] for c, start in zip(cuts, starts)], pa.binary()),
-            ], names=["key", "around", "anchor", "segment"])
+    """The surroundings, without the gram, of the anchors that are listed for each text."""
+    for batch in in_parts(batches):
+        data, offsets = text_bytes(batch.column(0))
+        lists = batch.column(1)
+        anchors = np.sort(lists.flatten().to_numpy() + np.repeat(offsets[:-1], lists.value_lengths().to_numpy()))
+        grams, around = hashes_of(data, offsets, anchors)
+        text = np.searchsorted(offsets, anchors, "right") - 1
+        starts, ends = np.maximum(offsets[text], anchors - BEFORE), np.minimum(offsets[text + 1] - 1, anchors + LEAST)
+        held = data.tobytes()
+        yield pa.RecordBatch.from_arrays([
+            pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(anchors - starts, pa.int32()),
+            pa.array([held[s:a] + held[a + GRAM : e] for s, a, e in zip(starts.tolist(), anchors.tolist(), ends.tolist())], pa.binary()),
+        ], names=["key", "around", "anchor", "segment"])
+
+
+def union_of_spans(lists: pa.ListArray) -> pa.ListArray:
+    """The maximal runs that the spans of each list cover; both are start * 2**32 + end."""
+    spans, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    order = np.lexsort((spans, row))
+    spans, row = spans[order], row[order]
+    starts, ends = (row << 32) + (spans >> 32), np.maximum.accumulate((row << 32) + (spans & 0xFFFFFFFF))
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(spans)), bool), starts[1:] > ends[:-1])))
+    last = np.append(first[1:], len(spans))[: len(first)] - 1
+    runs = (starts[first] & 0xFFFFFFFF) << 32 | (ends[last] & 0xFFFFFFFF)
+    offsets = np.searchsorted(row[first], np.arange(len(lists) + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(runs))
 
 
 def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The union of each text's spans, which come as start * 2**32 + end."""
+    """The last column's lists of spans as runs."""
     for batch in batches:
-        merged = [_merged([(span >> 32, span & 0xFFFFFFFF) for span in spans]) for spans in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([[{"start": s, "end": e} for s, e in row] for row in merged], SPANS)], names=["doc", "runs"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], union_of_spans(batch.columns[-1])], names=[*batch.schema.names[:-1], "runs"])
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
-    """doc and runs (start and end of each maximal covered run, in order) for each text with
-    a repeat. texts has columns doc, a number for each different text, and text."""
+    """doc and runs (start * 2**32 + end of each maximal covered run, in order) for each text
+    with a repeat. texts has columns doc, a number for each different text, and text."""
     spark = texts.sparkSession
     folder = new_work_dir(spark, "repeats")
 
@@ -259,30 +274,35 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    found = stored(repeated_anchors(texts), "anchors")
+    found = stored(all_anchors(texts), "anchors")
 
     # Of equal surroundings, one stands for all. If there are more, it is a repeat as a whole.
-    kinds = stored(found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at", "end")).alias("one")), "kinds")
+    kinds = stored(found.groupBy("gram", "around").agg(
+        F.count("*").alias("n"), *(F.first(name).alias(name) for name in ("doc", "at", "end"))), "kinds")
     several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.select("gram", "around", "one").join(several, "gram")
+    wanted = kinds.select("gram", "doc", "at").join(several, "gram")
 
     def segments(wanted: DataFrame, name: str) -> DataFrame:
-        cuts = stored(wanted.groupBy("one.doc").agg(F.collect_list(F.struct("gram", "around", "one.at", "one.end")).alias("cuts")), name)
+        cuts = stored(wanted.groupBy("doc").agg(F.collect_list("at").alias("cuts")), name)
         return texts.join(broadcast_if_small(cuts), "doc").select("text", "cuts").mapInArrow(cut_segments, SEGMENT)
 
     grouped = segments(wanted.where(F.col("kinds") <= TOGETHER), "cuts").repartition("key").sortWithinPartitions("key")
     crowded = segments(wanted.where(F.col("kinds") > TOGETHER), "crowded_cuts")
     hashed = stored(crowded.mapInArrow(stretches, "gram long, around long, start int, hash long"), "stretches")
     again = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    split = hashed.join(again, "hash").select("gram", "around", "start", (F.col("start") + LEAST).alias("end")).distinct()
+    # Starts lie within BEFORE bytes before the gram, so these lists are short.
+    start = F.col("start") + BEFORE
+    starts = hashed.join(again, "hash").groupBy("gram", "around").agg(F.collect_set(F.shiftleft(start.cast("long"), 32) + start + LEAST).alias("spans"))
+    split = starts.mapInArrow(merge_spans, "gram long, around long, runs array<long>").select("gram", "around", F.explode("runs").alias("run")).select(
+        "gram", "around", (F.shiftright("run", 32) - BEFORE).cast("int").alias("start"), (F.col("run").bitwiseAND(0xFFFFFFFF) - BEFORE).cast("int").alias("end"))
     whole = kinds.where("n > 1").select(
-        "gram", "around", (-F.least(F.lit(BEFORE), "one.at")).alias("start"), (F.col("one.end") - F.col("one.at")).alias("end"))
+        "gram", "around", (-F.least(F.lit(BEFORE), "at")).alias("start"), (F.col("end") - F.col("at")).alias("end"))
     covered = grouped.mapInArrow(repeats_in_groups, COVERED).union(split).union(whole)
 
     spans = found.select("gram", "around", "doc", "at").join(covered, ["gram", "around"])
     span = F.shiftleft((F.col("at") + F.col("start")).cast("long"), 32) + F.col("at") + F.col("end")
     runs_of = spans.select("doc", span.alias("span")).groupBy("doc").agg(F.collect_list("span").alias("spans"))
-    runs_of = runs_of.mapInArrow(merge_spans, "doc long, runs array<struct<start:int,end:int>>")
+    runs_of = runs_of.mapInArrow(merge_spans, "doc long, runs array<long>")
     result = runs_of.checkpoint()
     discard(spark, folder)
     return result
@@ -300,12 +320,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows = []
             for text, cuts in zip(batch.column(1), batch.column(2)):
                 data = text.as_py().encode()
-                kept, at, removed = hashlib.sha256(), 0, cuts.as_py() or []
-                for cut in removed:
-                    kept.update(data[at : cut["start"]])
-                    at = cut["end"]
+                kept, at, removed = hashlib.sha256(), 0, [(cut >> 32, cut & 0xFFFFFFFF) for cut in cuts.as_py() or []]
+                for start, end in removed:
+                    kept.update(data[at:start])
+                    at = end
                 kept.update(data[at:])
-                rows.append((len(data), sum(c["end"] - c["start"] for c in removed), len(removed), kept.hexdigest()))
+                rows.append((len(data), sum(end - start for start, end in removed), len(removed), kept.hexdigest()))
             columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
