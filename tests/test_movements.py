@@ -14,7 +14,7 @@ from vesselflow.operators.tracks import box_visits, daily_tracks
 from vesselflow.plans.movement_queries import merge_history
 from vesselflow.schemas import EVENT_FIELDS, KAFKA_RECORD_SCHEMA
 from vesselflow.sources.archive_contents import CONTENT_FIELDS, archive_content_lines, unreadable_contents
-from vesselflow.sources.tables import stream_table
+from vesselflow.sources.tables import read_table, stream_table
 from vesselflow.streaming.ingest import AVAILABLE_NOW
 from vesselflow.streaming.snapshots import daily_health, last_positions, start_snapshot
 
@@ -59,9 +59,9 @@ def test_snapshots_go_on_after_a_restart_and_ignore_late_positions(spark, work_d
             query = start_snapshot(aggregate(stream), f"{work_dir}/{name}", f"{work_dir}/{name}-checkpoint", AVAILABLE_NOW)
             query.awaitTermination()
             assert query.exception() is None
-    last = spark.read.parquet(f"{work_dir}/last").orderBy("mmsi").collect()
+    last = read_table(spark, f"{work_dir}/last").orderBy("mmsi").collect()
     assert [(r.mmsi, r.latitude, r.offset) for r in last] == [(5, 1.0, 0), (6, 9.0, 4)]
-    (health,) = spark.read.parquet(f"{work_dir}/health").collect()
+    (health,) = read_table(spark, f"{work_dir}/health").collect()
     assert (health.records, health.rejected, health.max_delay_seconds) == (7, 2, 28 * 86400 + 2 * 3600 + 300)
 
 

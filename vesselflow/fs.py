@@ -6,6 +6,9 @@ Spark's own readers and writers use.
 
 from __future__ import annotations
 
+import os
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -80,6 +83,25 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, in one step; False if it exists already."""
+    fs, p = _fs(spark, path)
+    if str(fs.getUri().getScheme()) == "file":  # where Hadoop looks first and creates then
+        local = str(fs.makeQualified(p).toUri().getPath())
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            os.close(os.open(local, os.O_CREAT | os.O_EXCL | os.O_WRONLY))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        return bool(fs.createNewFile(p))
+    except Py4JJavaError as err:
+        if "FileAlreadyExistsException" in str(err.java_exception):
+            return False
+        raise
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 text file (fails if it already exists)."""
     fs, p = _fs(spark, path)

@@ -12,7 +12,9 @@ replaced, skipped or refused depending on the policy.
 
 A log in the table's folder (hidden from readers) notes the days of a run before it
 writes them and again once they are complete. A day counts as landed only then; what
-an interrupted run left of a day is replaced when that day is landed again.
+an interrupted run left of a day is replaced when that day is landed again. Each run
+claims its number by creating a file that must not exist, so runs at the same time have
+numbers of their own.
 """
 
 from __future__ import annotations
@@ -21,19 +23,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vesselflow.fs import path_exists
+from vesselflow.fs import create_marker, list_names, path_exists
 from vesselflow.functions.archive_names import archive_path
 from vesselflow.functions.parsing import strict_date
 from vesselflow.operators.sizing import broadcast_if_small
 from vesselflow.plans.workspace import shared_root
 from vesselflow.schemas import ARCHIVE_COLUMNS
-from vesselflow.sinks import write_partitions, write_table
+from vesselflow.sinks import write_partitions
 from vesselflow.sources.archives import file_status
 
 DEFAULT_YEAR = 2024
 POLICIES = {"replace": "replaced", "skip": "skipped", "refuse": "refused"}
 PARTITIONS = ["year", "date"]
 LOG_FOLDER, LOG_SCHEMA = "_landings", "date DATE, run BIGINT, complete BOOLEAN"
+RUNS_FOLDER = "_runs"
 
 
 def resolve_requests(requests: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
@@ -71,10 +74,28 @@ def landing_log(spark: SparkSession, target: str) -> DataFrame:
 
 
 def landed_days(spark: SparkSession, target: str) -> DataFrame:
-    """(year, date) of the days a raw table holds complete; empty for a new table.
-    Taken from the log, so no data file of the table is opened."""
+    """(year, date) of the days a raw table holds complete; empty for a new table. Taken
+    from the log, and from the partition folders for days that were landed before the
+    table had one, so no data file of the table is opened."""
     last = landing_log(spark, target).groupBy("date").agg(F.max(F.struct("run", "complete")).alias("last"))
-    return last.where("last.complete").select(F.year("date").alias("year"), "date")
+    root = target.rstrip("/")
+    folders = [
+        (name.removeprefix("date="),) for year in list_names(spark, root) if year.startswith("year=")
+        for name in list_names(spark, f"{root}/{year}") if name.startswith("date=")
+    ]
+    unlogged = spark.createDataFrame(folders, "day STRING").select(F.col("day").cast("date").alias("date"))
+    days = last.where("last.complete").select("date").union(unlogged.join(last, "date", "left_anti"))
+    return days.select(F.year("date").alias("year"), "date")
+
+
+def claim_run(spark: SparkSession, target: str) -> int:
+    """A run number above all others of the table, which no other run gets."""
+    runs = f"{target.rstrip('/')}/{RUNS_FOLDER}"
+    logged = landing_log(spark, target).agg(F.max("run")).first()[0] or 0
+    run = max([logged, *(int(name) for name in list_names(spark, runs) if name.isdecimal())]) + 1
+    while not create_marker(spark, f"{runs}/{run}"):
+        run += 1
+    return run
 
 
 def plan_outcomes(checked: DataFrame, already_landed: DataFrame, policy: str) -> DataFrame:
@@ -114,7 +135,7 @@ def land_days(lines: DataFrame, days: DataFrame, target: str) -> None:
     if first is None:
         return
     spark, target = lines.sparkSession, target.rstrip("/")
-    run = (landing_log(spark, target).agg(F.max("run")).first()[0] or 0) + 1
+    run = claim_run(spark, target)
 
     def note(complete: bool) -> None:
         entries = days.select("date", F.lit(run).cast("bigint").alias("run"), F.lit(complete).alias("complete"))
@@ -132,7 +153,7 @@ def land_days(lines: DataFrame, days: DataFrame, target: str) -> None:
     for day in days.collect():
         partition = f"{target}/year={day.year}/date={day.date}"
         if day.date not in with_lines and path_exists(spark, partition):
-            write_table(lines.limit(0), partition)
+            lines.limit(0).write.mode("overwrite").parquet(partition)
     note(complete=True)
 
 
@@ -156,7 +177,7 @@ def run_landing(
     shared_root(spark)
     checked = check_requests(resolve_requests(requests), listing).checkpoint(eager=True)
     outcomes = plan_outcomes(checked, landed_days(spark, target), policy).checkpoint(eager=True)
-    land_days(lines, days_to_write(outcomes, checked, policy), target)
+    land_days(lines, days_to_write(outcomes, checked, policy).checkpoint(eager=True), target)
     return checked, outcomes
 
 

@@ -6,16 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vesselflow.fs import create_marker
 from vesselflow.sources.kafka import DEFAULT_TOPIC
+from vesselflow.sources.tables import GENERATION_MARK, current_generation, generation_folder
 
 
 def write_table(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Write df as a Parquet table, replacing whatever the folder held before.
-    max_records_per_file caps file sizes when a task holds very many rows."""
+    """Write df as a Parquet table, replacing whatever read_table() gave for it before.
+
+    The rows are written beside the former ones, into the generation folder that readers
+    don't use, and a marker makes that one current in a single step. So a write that fails
+    leaves the table as it was, df may come from the table itself, and readers that have
+    begun go on with the former rows until the next write but one. A table has one writer
+    at a time. max_records_per_file caps file sizes when a task holds very many rows.
+    """
+    spark, number = df.sparkSession, current_generation(df.sparkSession, path)[0] + 1
+    folder = generation_folder(path, number)
     writer = df.write.mode("overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.parquet(path)
+    writer.parquet(folder)
+    if not create_marker(spark, f"{folder}/{GENERATION_MARK}{number}"):
+        raise RuntimeError(f"another job is writing {path}")
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], replace_partitions: bool) -> None:
