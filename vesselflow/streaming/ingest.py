@@ -98,7 +98,8 @@ class IngestQueries:
                 raise err
 
 
-def _start(frame: DataFrame, name: str, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_checked(frame: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table, refusing a checkpoint that isn't the table's."""
     check_sink_checkpoint(frame.sparkSession, path, checkpoint)
     query = append_stream(frame, path, checkpoint, trigger=trigger).start()
     claim_sink(frame.sparkSession, path, str(query.id))
@@ -132,9 +133,9 @@ def start_ingest(
     spark = envelopes.sparkSession
     check_sink_checkpoint(spark, accepted_path, f"{root}/accepted")
     check_sink_checkpoint(spark, rejected_path, f"{root}/rejected")
-    queries = {"accepted": _start(acc, "accepted", accepted_path, f"{root}/accepted", trigger)}
+    queries = {"accepted": start_checked(acc, accepted_path, f"{root}/accepted", trigger)}
     try:
-        queries["rejected"] = _start(rej, "rejected", rejected_path, f"{root}/rejected", trigger)
+        queries["rejected"] = start_checked(rej, rejected_path, f"{root}/rejected", trigger)
     except Exception:
         queries["accepted"].stop()
         raise
@@ -151,4 +152,4 @@ def start_clean_ingest(
     """Stream the accepted events that also pass the batch position rules into one
     checkpointed Parquet table."""
     clean = accepted_clean_events(accepted_events(parse_envelopes(envelopes), now))
-    return _start(clean, "clean", path, checkpoint, trigger)
+    return start_checked(clean, path, checkpoint, trigger)
