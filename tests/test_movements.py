@@ -107,3 +107,23 @@ def test_archive_lines_equal_those_of_a_plain_reader(spark, tables_root):
             want.append((path, *[fields.get(name) or None for name in CONTENT_FIELDS]))
     got = [tuple(r) for r in archive_content_lines(files).collect()]
     assert len(got) > 100 and sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_damaged_lines_are_set_apart_and_the_rest_is_read(spark, work_dir):
+    from vesselflow.plans.zone_cleaning import clean_zone, quarantine_zone
+
+    lines = [  # made up for the test; each with the reasons it should be set apart for
+        (b"1,10,20,5,90", []), (b"2,10,20,5", ["bad_line"]), (b"3,10,20,5,90,x", ["bad_line"]), (b"4,1\xff0,20,5,90", ["bad_line"]),
+        (b'5,10,20,5,"90', ["bad_line"]), (b'"6",10,20,"5",90', []), (b"x,91,-181,-1,361", ["course_range", "latitude_range", "longitude_range", "missing_required", "negative_speed"]),
+        (b"", None), (b"7,NaN,20,abc,abc", ["latitude_range"]), (b"8,,20,,", ["missing_required"]), (b" 9 ,10,20,,\r", []),
+    ]
+    data = b"MMSI,Latitude,longitude,SOG,cog\n" + b"\n".join(line for line, _ in lines)
+    files = [("a.csv", data), ("b.csv.zst", zstandard.compress(data)), ("cut.csv.zst", zstandard.compress(data)[:-5])]
+    table = spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary")
+    report = clean_zone(table, f"{work_dir}/clean")
+    assert (report.input_records, report.clean_records, report.bad_lines, report.unreadable_files) == (20, 6, 8, 1)
+    assert sorted(r.mmsi for r in read_table(spark, f"{work_dir}/clean").where("path = 'a.csv'").collect()) == [1, 6, 9]
+    quarantine_zone(table, f"{work_dir}/quarantine")
+    want = [(path, i, line.decode("utf-8", "replace"), why) for path in ("a.csv", "b.csv.zst") for i, (line, why) in enumerate(lines, 2) if why]
+    found = [tuple(r) for r in read_table(spark, f"{work_dir}/quarantine").orderBy("path", "line_number").collect()]
+    assert found == [*want, ("cut.csv.zst", 0, None, ["unreadable_file"])]

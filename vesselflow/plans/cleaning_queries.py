@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vesselflow.operators import cleaning
 from vesselflow.operators.inspection import schema_listing
 from vesselflow.plans.archive_queries import archive_lines
-from vesselflow.plans.batch_cleaning import clean_and_write, run_batch_cleaning, select_batch_input
+from vesselflow.plans.batch_cleaning import run_batch_cleaning, select_batch_input
 from vesselflow.plans.workspace import new_work_dir
-from vesselflow.sources.archive_contents import archive_content_lines
+from vesselflow.plans.zone_cleaning import clean_zone, quarantine_zone
+from vesselflow.sources.archive_contents import unreadable_contents
 from vesselflow.sources.archives import DEFAULT_YEARS
 from vesselflow.sources.tables import load_table, read_table
 
@@ -67,10 +68,20 @@ def batch_overwrite_rerun(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_files_clean(spark: SparkSession, root: str) -> DataFrame:
     """The batch job on whole archive files held in a table: the clean lines, written as a
-    Parquet table and read back. sources.archive_contents.unreadable_contents lists the
-    files that had to be left out."""
-    output = new_work_dir(spark, "zone-clean")
-    clean_and_write(archive_content_lines(load_table(spark, root, "zone_files")), output)
+    Parquet table and read back. The job prints its counts and the files it can't read."""
+    output, files = new_work_dir(spark, "zone-clean"), load_table(spark, root, "zone_files")
+    report = clean_zone(files, output)
+    print(f"Input {report.input_records}, clean {report.clean_records}, removed {report.removed_records} ({report.bad_lines} damaged)")
+    if report.unreadable_files:
+        print(f"Unreadable files: {report.unreadable_files}")
+        unreadable_contents(files).show(report.unreadable_files, truncate=False)
+    return read_table(spark, output)
+
+
+def zone_files_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive line that the batch job can't use, with its file, number and reasons."""
+    output = new_work_dir(spark, "zone-quarantine")
+    quarantine_zone(load_table(spark, root, "zone_files"), output)
     return read_table(spark, output)
 
 
