@@ -166,6 +166,17 @@ def test_reworded_benchmark_questions_are_found(spark, docs, nothing):
     assert contamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_tables_of_numbers_are_no_leaks(spark):
+    import time
+
+    # Made-up exercises and documents; the last one repeats the sum.
+    items = spark.createDataFrame([(1, "Compute 12 + 15 + 18 + 21 + 24 + 27")], "item_id long, text string")
+    made = [(1, "a", "Quarterly table. Total 101 202 303 404 505 606 707"), (2, "a", " ".join(map(str, range(200_000)))), (3, "a", "Please compute 12 + 15 + 18 + 21 + 24 + 27 now")]
+    began = time.monotonic()
+    assert [r.doc_id for r in contamination.find_leaks(spark.createDataFrame(made, SCHEMA), items).collect()] == [3]
+    assert time.monotonic() - began < 20
+
+
 def test_benchmark_questions_are_found_beside_variants_of_them(spark):
     # Made-up questions of one template; each document asks one as it is and others with other values.
     def ask(seed):
@@ -196,6 +207,14 @@ def test_secrets_by_form_and_by_guesses(spark, nothing):
     assert secrets.secret_spans(nothing).count() == 0
 
 
+def test_letters_are_a_word_only_in_the_dictionary(spark):
+    # Passwords made up for the test.
+    docs = spark.createDataFrame([(0, "a", "pwd: qzxwvkjhgfplmnbt"), (1, "a", "pwd: changeme2024"), (2, "a", "pwd: harbourlights1999")], SCHEMA)
+    found = lambda *words: [r.n_guess for r in secrets.secret_spans(docs, words).orderBy("doc_id").collect()]
+    assert found() == [1, 0, 1] and found("lights", "harbour") == [1, 0, 0]
+    assert secrets.dictionary_of('{"model": {"vocab": {"sea</w>": 5, "se": 1, "a1</w>": 2, "ship</w>": 3}}}') == ["ship", "sea"]
+
+
 def test_guess_cost_prefers_the_cheapest_parts():
     assert secrets.guess_cost("password1234") < secrets.guess_cost("pqsxwkrd8361")
     assert secrets.guess_cost("aaaaaaaaaaaa") < 4

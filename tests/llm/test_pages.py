@@ -50,3 +50,18 @@ def test_main_text_without_surroundings(spark):
     want = "Head & line\n\nFirst bold text <here>.\n\nSecond text, long enough to matter."
     assert {found[i].text for i in range(4)} == {want} and found[0].n_chars == len(want)
     assert found[8].text == found[9].text == "" and found[10].text.startswith("bare text")
+
+
+def test_class_words_do_not_remove_parts_of_the_article(spark):
+    page = """<body><div class="story"><p>Opening words of the story.</p><div class="search-and-rescue"><p>The crew was found.</p></div>
+        <div class="cookie-notice"><p>We use cookies.</p></div><div id="related-posts"><p>More stories</p></div></div></body>"""
+    assert html_text.main_text(page, None) == "Opening words of the story.\n\nThe crew was found."
+
+
+def test_deep_and_unclosed_markup_takes_no_time():
+    import time
+
+    began = time.monotonic()
+    page = "".join(f"<div>text {i}</p></span>" for i in range(3000))
+    assert html_text.vote(page).count("div") > 0 and html_text.main_text(page, None).startswith("text")
+    assert time.monotonic() - began < 1

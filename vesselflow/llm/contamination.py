@@ -2,7 +2,8 @@
 
 Texts are turned into templates: numbers, names (capitalised words) and units become
 typed placeholders, everything else stays as lower-case words. Windows of five template
-words are hashed and joined with those of the benchmark. An item counts as found in a
+words are hashed and joined with those of the benchmark. Windows with at most one word
+beside their placeholders would match any table of numbers, so there the values count. An item counts as found in a
 document when enough of its windows stand there and the placeholders agree: each value
 of the item is replaced by one and the same value throughout, so a question asked with
 other numbers is caught, but not a text that merely has the same turns of phrase. A
@@ -54,7 +55,7 @@ def template_windows(batches: Iterator[pa.RecordBatch], wanted: HashSet | None =
     units = HashSet(hash_words(pa.array([" ".join(UNITS)]), fold=True).hashes)
     for batch in batches:
         words = hash_words(batch.column(1), SPACES + PUNCTUATION, fold=True)
-        if not len(words.starts):
+        if len(words.starts) < WINDOW:
             continue
         first, second = words.data[words.starts], words.data[np.minimum(words.starts + 1, len(words.data) - 1)]
         upper = lambda b: (b >= 65) & (b <= 90)
@@ -65,6 +66,9 @@ def template_windows(batches: Iterator[pa.RecordBatch], wanted: HashSet | None =
         sizes = np.diff(words.offsets) - WINDOW + 1
         for named, kinds in ((True, with_names), (False, kind)):
             hashes = hash_windows(np.where(kinds > 0, kinds, words.hashes), WINDOW)
+            typed = np.cumsum(np.concatenate(([0], kinds > 0)))
+            bare = typed[WINDOW:] - typed[:-WINDOW] >= WINDOW - 1
+            hashes = np.where(bare, hash_windows(words.hashes, WINDOW), hashes)
             hashes = hashes if named else ~hashes
             at = np.arange(len(hashes)) if wanted is None else wanted.find(hashes)
             text = np.searchsorted(words.offsets, at, "right") - 1
@@ -72,7 +76,7 @@ def template_windows(batches: Iterator[pa.RecordBatch], wanted: HashSet | None =
             at, text = at[inside], text[inside]
             slots = [[
                 {"place": k, "kind": int(kinds[i + k]), "value": int(words.hashes[i + k].view(np.int64))}
-                for k in range(WINDOW) if kinds[i + k]
+                for k in range(WINDOW) if kinds[i + k] and not bare[i]
             ] for i in at]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(text)), pa.array(at - words.offsets[text]), pa.array(np.full(len(at), named)),

@@ -34,15 +34,20 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return host_quality.document_verdicts(_table(spark, root, "documents"))
 
 
-def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's length in bytes and tokens; TOKENIZER_DIR names the folder of vocabularies."""
+def word_tokenizer() -> str:
+    """The definition of the tokenizer; TOKENIZER_DIR names the folder of vocabularies."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        return token_counts.count_tokens(_table(spark, root, "documents"), file.read())
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's length in bytes and tokens."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), word_tokenizer())
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """The secrets in each document."""
-    return secrets.secret_spans(_table(spark, root, "documents"))
+    """The secrets in each document. The tokenizer's words serve as dictionary."""
+    return secrets.secret_spans(_table(spark, root, "documents"), secrets.dictionary_of(word_tokenizer()))
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
