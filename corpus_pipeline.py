@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesselflow.llm import contamination, host_quality, mixing, near_duplicates, secrets
+from vesselflow.llm.queries import word_tokenizer
 from vesselflow.plans.workspace import discard, new_work_dir
 
 
@@ -31,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; n_chars follows the new text."""
-    hidden = secrets.mask_secrets(docs)
+    hidden = secrets.mask_secrets(docs, secrets.dictionary_of(word_tokenizer()))
     return hidden.withColumn("n_chars", F.length("text").cast("long"))
 
 
