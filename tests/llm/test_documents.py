@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -265,3 +266,18 @@ def test_language_model_learns_what_follows_rarer_words(spark):
     made = [(i, "a", " ".join(f"w{20 * rng.randrange(75) + (i + k) % 20}" for k in range(200))) for i in range(1500)]
     held = [r for r in language_model.score_texts(spark.createDataFrame(made, SCHEMA)).collect() if r.held_out]
     assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
+
+
+@pytest.mark.parametrize("together", [2, 12])
+def test_crowded_surroundings_give_the_same_repeats(spark, monkeypatch, together):
+    # Made-up texts: one line that all share, some with more in common before or behind it.
+    monkeypatch.setattr(repeats, "TOGETHER", together)
+    line, before, behind = "=" + words(500, 16), words(501, 14), words(502, 14)
+    made = [words(600 + i, 40) + (before[-90:] if i % 3 == 0 else "") + line + (behind[: 60 + i] if i % 2 else "") + words(700 + i, 40) for i in range(40)]
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in repeats.without_repeats(spark.createDataFrame([(i, "a", t) for i, t in enumerate(made)], SCHEMA)).collect()}
+    seen = Counter(t.encode()[k : k + 200] for t in made for k in range(len(t.encode()) - 199))
+    for i, text in enumerate(made):
+        data = text.encode()
+        covered = {j for k in range(len(data) - 199) if seen[data[k : k + 200]] > 1 for j in range(k, k + 200)}
+        assert found[i] == (len(covered), sum(j - 1 not in covered for j in covered))
+    assert any(n for n, _ in found.values())

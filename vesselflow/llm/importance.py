@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vesselflow.llm.words import text_bytes
+from vesselflow.llm.words import in_pieces, text_bytes
 
 BUCKETS = 10_000
 LEAST_WORDS = 20  # a document has to have to be drawn
@@ -101,23 +101,13 @@ def feature_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return words, pairs, np.searchsorted(starts, offsets)
 
 
-def in_pieces(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The rows a few at a time, with at most PIECE bytes of text or a single text."""
-    sizes = np.cumsum([0, *(len(text.as_buffer() or b"") if text.is_valid else 0 for text in batch.column(column).cast(pa.large_string()))])
-    at = 0
-    while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + PIECE, "right")) - 1)
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def bucket_counts(texts: DataFrame) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for piece in in_pieces(batch, 0):
+            for piece in in_pieces(batch, 0, PIECE):
                 words, pairs, offsets = feature_hashes(piece.column(0))
                 paired = np.ones(len(words), bool)
                 paired[offsets[:-1][np.diff(offsets) > 0]] = False
@@ -139,7 +129,7 @@ def weighed(docs: DataFrame, target: DataFrame, row_id: str = "doc_id", text: st
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in in_pieces(batch, 1):
+            for piece in in_pieces(batch, 1, PIECE):
                 words, pairs, offsets = feature_hashes(piece.column(1))
                 paired = gains[pairs % BUCKETS]
                 n = np.diff(offsets)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.llm.words import hash_words
+from vesselflow.llm.words import hash_words, in_pieces
 
 END, OTHERS = 0, 1  # the classes of the end of a text and of all words without their own
 LEAST_OWN = 510  # words with a class of their own, if there are so many
@@ -45,7 +45,8 @@ FREQUENT = 4_000_000
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, counts = np.unique(hash_words(batch.column(0)).hashes, return_counts=True)
+        hashes = [hash_words(piece.column(0)).hashes for piece in in_pieces(batch, 0)]
+        words, counts = np.unique(np.concatenate(hashes or [np.zeros(0, np.uint64)]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
@@ -211,9 +212,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = hash_words(batch.column(0))
-            classes = with_ends(shared.value.look_up(words.hashes)[1], words.offsets, END).astype(np.int64)
-            cells, counts = np.unique(contexts_of(classes) << 32 | classes, return_counts=True)
+            pairs = [np.zeros(0, np.int64)]
+            for piece in in_pieces(batch, 0):
+                words = hash_words(piece.column(0))
+                classes = with_ends(shared.value.look_up(words.hashes)[1], words.offsets, END).astype(np.int64)
+                pairs.append(contexts_of(classes) << 32 | classes)
+            cells, counts = np.unique(np.concatenate(pairs), return_counts=True)
             yield pa.RecordBatch.from_arrays([
                 pa.array((cells >> 32).astype(np.int32)), pa.array(cells.astype(np.int32)), pa.array(counts),
             ], names=["context", "word", "n"])
@@ -229,9 +233,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text: sums over the tokens whose counts are here, and the words still to look up."""
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (piece for whole in batches for piece in in_pieces(whole, 2)):
             words = hash_words(batch.column(2))
             counts, classes = shared.value.look_up(words.hashes)
             logs = np.log10(counts + 1.0)

@@ -11,7 +11,9 @@ is found among the surroundings (up to 327 bytes) of anchors with equal grams:
   intervals. For each interval, how far its members extend alike to the left, and where
   they begin to differ, gives the maximal repeats with all their occurrences.
 * Groups with very many different surroundings (around a line that many texts share) are
-  instead split by the hash of each 200-byte stretch, counted across the cluster.
+  split first: a repeat that holds the gram goes on for 64 bytes before or behind it, so
+  surroundings are compared with those that agree in either. What is still too many is
+  split by the hash of each 200-byte stretch, counted across the cluster.
 
 Equal surroundings are one row from then on, so copies don't add up in a task.
 
@@ -43,7 +45,8 @@ REACH = 128  # grams in a stretch of LEAST bytes; a power of 2
 BEFORE = REACH - 1  # bytes before an anchor that stretches around it can reach
 PIECE = 1 << 18  # bytes that are searched for anchors at once
 ROWS = 250  # texts whose bytes are copied at once
-TOGETHER = 2000  # surroundings that one suffix array takes in; larger groups are split by hash
+TOGETHER = 2000  # surroundings that one suffix array takes in; larger groups are split
+SIDE = (LEAST - GRAM + 1) // 2  # bytes that repeats reach to on at least one side of the gram
 
 _values = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _up, _down = powers(BASE, PIECE + 1024), powers(INVERSE, PIECE + 1024)
@@ -173,7 +176,7 @@ def maximal_repeats(segments: list[tuple[bytes, int]]) -> Iterator[tuple[int, li
             opened.append((prefix, begin))
 
 
-SEGMENT = "key long, around long, anchor int, segment binary"
+SEGMENT = "key long, gram long, around long, anchor int, segment binary"
 COVERED = "gram long, around long, start int, end int"
 
 
@@ -197,7 +200,7 @@ def repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     found: list[tuple[int, int, int, int]] = []
     for group in runs(batches):
-        key, around, anchor, segment = (group[name].to_pylist() for name in ("key", "around", "anchor", "segment"))
+        key, around, anchor, segment = (group[name].to_pylist() for name in ("gram", "around", "anchor", "segment"))
         covered: dict[int, list[tuple[int, int]]] = {}
         for length, members in maximal_repeats(list(zip(segment, anchor))):
             for member, far in members:
@@ -215,17 +218,17 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for row in range(0, len(whole), 500):
             batch = whole.slice(row, 500)
-            segments = batch.column(3)
+            segments = batch.column("segment")
             data = np.frombuffer(b"".join(segments.to_pylist()), np.uint8)
             sizes = pc.binary_length(segments).to_numpy()
             many = sizes - BEFORE + 1
             of = np.repeat(np.arange(len(batch)), many)
             place = np.arange(len(of)) - np.repeat(np.cumsum(many) - many, many)
-            start, begin = place - batch.column(2).to_numpy()[of], (np.cumsum(sizes) - sizes)[of] + place
-            hashes = Rolling(data)(begin, begin + BEFORE) ^ mixed(start.astype(np.uint64)) ^ batch.column(0).to_numpy().view(np.uint64)[of]
+            start, begin = place - batch.column("anchor").to_numpy()[of], (np.cumsum(sizes) - sizes)[of] + place
+            hashes = Rolling(data)(begin, begin + BEFORE) ^ mixed(start.astype(np.uint64)) ^ batch.column("gram").to_numpy().view(np.uint64)[of]
             rows = pa.array(of)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start, pa.int32()), pa.array(hashes.view(np.int64))],
+                [batch.column("gram").take(rows), batch.column("around").take(rows), pa.array(start, pa.int32()), pa.array(hashes.view(np.int64))],
                 names=["gram", "around", "start", "hash"])
 
 
@@ -240,9 +243,24 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = np.maximum(offsets[text], anchors - BEFORE), np.minimum(offsets[text + 1] - 1, anchors + LEAST)
         held = data.tobytes()
         yield pa.RecordBatch.from_arrays([
-            pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(anchors - starts, pa.int32()),
+            pa.array(grams.view(np.int64)), pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(anchors - starts, pa.int32()),
             pa.array([held[s:a] + held[a + GRAM : e] for s, a, e in zip(starts.tolist(), anchors.tolist(), ends.tolist())], pa.binary()),
-        ], names=["key", "around", "anchor", "segment"])
+        ], names=["key", "gram", "around", "anchor", "segment"])
+
+
+def by_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The surroundings once for each side that is long enough, the key made of its SIDE bytes."""
+    for whole in batches:
+        for row in range(0, len(whole), 500):
+            batch = whole.slice(row, 500)
+            sizes, anchors = pc.binary_length(batch.column("segment")).to_numpy(), batch.column("anchor").to_numpy()
+            rolling = Rolling(np.frombuffer(b"".join(batch.column("segment").to_pylist()), np.uint8))
+            middle, grams = np.cumsum(sizes) - sizes + anchors, batch.column("gram").to_numpy().view(np.uint64)
+            for long_enough, begin, mark in ((anchors >= SIDE, middle - SIDE, 1), (sizes - anchors >= SIDE, middle, 2)):
+                here = np.flatnonzero(long_enough)
+                keys = mixed(rolling(begin[here], begin[here] + SIDE) + np.uint64(mark)) ^ grams[here]
+                rows = batch.take(pa.array(here))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *rows.columns[1:]], names=rows.schema.names)
 
 
 def union_of_spans(lists: pa.ListArray) -> pa.ListArray:
@@ -286,8 +304,12 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
         cuts = stored(wanted.groupBy("doc").agg(F.collect_list("at").alias("cuts")), name)
         return texts.join(broadcast_if_small(cuts), "doc").select("text", "cuts").mapInArrow(cut_segments, SEGMENT)
 
-    grouped = segments(wanted.where(F.col("kinds") <= TOGETHER), "cuts").repartition("key").sortWithinPartitions("key")
-    crowded = segments(wanted.where(F.col("kinds") > TOGETHER), "crowded_cuts")
+    grouped = segments(wanted.where(F.col("kinds") <= TOGETHER), "cuts")
+    sides = stored(segments(wanted.where(F.col("kinds") > TOGETHER), "crowded_cuts").mapInArrow(by_sides, SEGMENT), "sides")
+    alike = sides.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    sides = sides.join(alike, "key")
+    grouped = grouped.union(sides.where(F.col("kinds") <= TOGETHER).drop("kinds")).repartition("key").sortWithinPartitions("key")
+    crowded = sides.where(F.col("kinds") > TOGETHER).drop("key", "kinds").dropDuplicates(["gram", "around"])
     hashed = stored(crowded.mapInArrow(stretches, "gram long, around long, start int, hash long"), "stretches")
     again = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     # Starts lie within BEFORE bytes before the gram, so these lists are short.

@@ -6,6 +6,7 @@ batch itself stays small however long a text or a word is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +67,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def in_pieces(batch: pa.RecordBatch, column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows a few at a time, with at most `most` bytes of text in this column, or one row."""
+    sizes = np.cumsum(np.concatenate(([0], pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))))
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + most, "right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def hash_words(texts: pa.Array, breaks: bytes = SPACES, fold: bool = False) -> Words:
     """The words of the texts: runs of bytes other than `breaks`. fold: capitals outside
     ASCII count as their small letters, at the price of taking some other letters of
