@@ -6,6 +6,7 @@
     land-days      land requested days into the raw table by year and date
     latest         show the most recently processed accepted records
     replay-day     publish the first lines of one day's archive as JSON events
+    merge-table    merge the small files of a table that a stream appends to
     publish-feed   publish the position reports among stored live-feed frames as JSON events
 """
 
@@ -68,6 +69,10 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--servers", required=True, help="Kafka bootstrap servers")
     p.add_argument("--topic", default="ais-events")
 
+    p = sub.add_parser("merge-table", help="merge the small files of a stream's table")
+    p.add_argument("--table", required=True)
+    p.add_argument("--partition-by", nargs="*", default=[], help="columns that the stream partitions by")
+
     p = sub.add_parser("latest", help="show the latest accepted records")
     p.add_argument("--accepted", required=True)
     p.add_argument("-n", type=int, default=10)
@@ -155,6 +160,11 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
 
         publish_kafka(with_event_json(normalize_feed(read_table(spark, args.frames))), args.servers, args.topic)
         return 0
+    if args.command == "merge-table":
+        from vesselflow.streaming.compaction import merge_stream_files
+
+        print(f"Merged files: {merge_stream_files(spark, args.table, partition_by=args.partition_by)}")
+        return 0
     if args.command == "latest":
         from vesselflow.operators.inspection import latest_records_sql, register_view
         from vesselflow.sources.tables import read_table
