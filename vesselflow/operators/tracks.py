@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from vesselflow.functions.parsing import strict_date, utc_time_from_text
@@ -22,8 +23,11 @@ EARTH_RADIUS_KM = 6371.0
 
 def timed_positions(lines: DataFrame) -> DataFrame:
     """mmsi, day, time, longitude and latitude of the usable lines whose base_date_time
-    is a valid 'yyyy-MM-dd HH:mm:ss' time. day is the UTC date of that time."""
-    clean = with_computed(clean_positions(lines.select(*EVENT_FIELDS)), {"time": utc_time_from_text("base_date_time")})
+    is a valid 'yyyy-MM-dd HH:mm:ss' time. day is the UTC date of that time. lines are those
+    of archives, all text, or the rows of a table of clean positions, which are taken as they are."""
+    fields = lines.select(*EVENT_FIELDS)
+    usable = fields if isinstance(fields.schema["mmsi"].dataType, T.LongType) else clean_positions(fields)
+    clean = with_computed(usable, {"time": utc_time_from_text("base_date_time")})
     day = strict_date(F.substring("base_date_time", 1, len("yyyy-MM-dd")))
     return clean.where("time IS NOT NULL").select("mmsi", day.alias("day"), "time", "longitude", "latitude")
 

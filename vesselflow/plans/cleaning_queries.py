@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vesselflow.operators import cleaning
 from vesselflow.operators.inspection import schema_listing
 from vesselflow.plans.archive_queries import archive_lines
 from vesselflow.plans.batch_cleaning import run_batch_cleaning, select_batch_input
+from vesselflow.plans.clean_updates import read_clean_table, update_clean_table
 from vesselflow.plans.workspace import new_work_dir
 from vesselflow.plans.zone_cleaning import clean_zone, quarantine_zone
 from vesselflow.sources.archive_contents import unreadable_contents
-from vesselflow.sources.archives import DEFAULT_YEARS
+from vesselflow.sources.archives import DEFAULT_YEARS, PLAIN_SUFFIX, compressed_only
 from vesselflow.sources.tables import load_table, read_table
 
 
@@ -85,6 +87,17 @@ def zone_files_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, output)
 
 
+def clean_archive_update(spark: SparkSession, root: str) -> DataFrame:
+    """The table of clean positions after two runs: the compressed archives, then the plain
+    files as later arrivals, each in place of its day. Each run prints its counts."""
+    table, lines = new_work_dir(spark, "clean-updates"), archive_lines(spark, root)
+    arrivals = [compressed_only(lines), lines.where(F.col("file_path").endswith(PLAIN_SUFFIX))]
+    for run, arrived in enumerate(arrivals, 1):
+        report = update_clean_table(arrived, table, run)
+        print(f"Run {run}: input {report.input_records}, clean {report.clean_records}, removed {report.removed_records}")
+    return read_clean_table(spark, table)
+
+
 def processed_schema_listing(spark: SparkSession, root: str) -> DataFrame:
     """Position, name and type of each column of the cleaned table."""
     return schema_listing(spark, cleaning.clean_positions(archive_lines(spark, root)))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesselflow.functions.parsing import utc_time_from_text
-from vesselflow.operators import tracks
+from vesselflow.operators import encounters, plausibility, tracks
 from vesselflow.operators.cleaning import clean_positions
 from vesselflow.operators.envelopes import accepted_clean_events, accepted_events, parse_envelopes
 from vesselflow.plans.archive_queries import archive_lines
-from vesselflow.plans.workspace import new_work_dir
+from vesselflow.plans.workspace import new_work_dir, shared_root
 from vesselflow.schemas import EVENT_FIELDS, LINEAGE_COLUMNS
 from vesselflow.sinks import write_table
 from vesselflow.sources.tables import load_table, read_table
@@ -31,6 +31,18 @@ def watch_box_visits(spark: SparkSession, root: str) -> DataFrame:
     return tracks.box_visits(archive_lines(spark, root), load_table(spark, root, "watch_boxes"))
 
 
+def vessel_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Which vessels came within 20 km and 30 minutes of each other, per day, and how close."""
+    return encounters.vessel_encounters(archive_lines(spark, root))
+
+
+def track_plausibility(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive position, and whether its vessel can have reached it from its last
+    plausible one."""
+    shared_root(spark)
+    return plausibility.track_plausibility(archive_lines(spark, root))
+
+
 def merge_history(lines: DataFrame, records: DataFrame) -> DataFrame:
     """All usable reports of archive lines and Kafka records, each different report once,
     with the number of lines (archive_lines) and records (stream_records) that hold it."""

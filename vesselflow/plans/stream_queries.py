@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vesselflow.operators.repair import missing_repairs, repaired_events
+from vesselflow.operators.sizing import broadcast_if_small
 from vesselflow.plans.workspace import new_work_dir
 from vesselflow.schemas import EVENT_FIELDS, KAFKA_RECORD_SCHEMA, LINEAGE_COLUMNS
-from vesselflow.sources.tables import read_table, stream_table
+from vesselflow.sinks import write_table
+from vesselflow.sources.tables import load_table, read_table, stream_table
+from vesselflow.streaming.compaction import add_rows
+from vesselflow.streaming.enrichment import vessel_particulars, with_vessels
 from vesselflow.streaming.guard import SinkCheckpointMismatch
-from vesselflow.streaming.ingest import AVAILABLE_NOW, IngestQueries, start_clean_ingest, start_ingest
+from vesselflow.streaming.ingest import AVAILABLE_NOW, IngestQueries, start_checked, start_clean_ingest, start_ingest
 from vesselflow.streaming.progress import progress_totals
 from vesselflow.streaming.routed import start_routed_ingest
 from vesselflow.streaming.snapshots import daily_health, last_positions, start_snapshot
@@ -189,3 +194,33 @@ def stream_daily_health(spark: SparkSession, root: str) -> DataFrame:
 def live_vessel_positions(spark: SparkSession, root: str) -> DataFrame:
     """The last known position of every vessel in the event stream."""
     return _snapshot(spark, last_positions(kafka_stream(spark, root)), "live-positions")
+
+
+def rejected_events_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the dead-letter table with the event recovered from it, if any. The job
+    adds the recovered events to the accepted table, each once however often it runs."""
+    folders = IngestFolders.fresh(spark, "repair")
+    run_ingest(spark, root, folders)
+    repair_rejected(spark, folders.rejected, folders.accepted, f"{folders.checkpoints}/repairs")
+    return read_table(spark, f"{folders.checkpoints}/repairs")
+
+
+def repair_rejected(spark: SparkSession, rejected: str, accepted: str, output: str) -> int:
+    """Write repaired_events() of a dead-letter table to output, add those that are new to
+    the accepted table, and return their number."""
+    write_table(repaired_events(read_table(spark, rejected)), output)
+    found = missing_repairs(read_table(spark, output), read_table(spark, accepted)).checkpoint()
+    added = found.count()
+    if added:
+        add_rows(found, accepted)
+    return added
+
+
+def stream_with_vessels(spark: SparkSession, root: str) -> DataFrame:
+    """Every event of the stream with its vessel's particulars from the archive. These are
+    worked out once, before the stream starts, not in each of its batches."""
+    base = new_work_dir(spark, "with-vessels")
+    write_table(vessel_particulars(load_table(spark, root, "archive_rows")), f"{base}/vessels")
+    vessels = broadcast_if_small(read_table(spark, f"{base}/vessels"))
+    _finished(start_checked(with_vessels(kafka_stream(spark, root), vessels), f"{base}/events", f"{base}/checkpoint", AVAILABLE_NOW))
+    return read_table(spark, f"{base}/events")

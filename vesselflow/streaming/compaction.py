@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vesselflow.fs import create_marker, list_files
 from vesselflow.sources.tables import MERGED_FOLDER, MERGED_MARK, committed_files, merged_parts
@@ -59,6 +59,15 @@ def merge_stream_files(
     return len(names)
 
 
+def add_rows(rows: DataFrame, path: str) -> None:
+    """Add rows to a stream's table from outside the stream, as merged files that replace
+    none. They are seen all at once, or not at all if the write fails."""
+    part = f"{path.rstrip('/')}/{MERGED_FOLDER}/{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{part}/rows")
+    rows.sparkSession.createDataFrame([], "value string").write.text(f"{part}/sources")
+    create_marker(rows.sparkSession, f"{part}/{MERGED_MARK}")
+
+
 def table_files(spark: SparkSession, path: str) -> int:
     """How many data files read_table() reads for a stream table."""
     parts, replaced = merged_parts(spark, path)
