@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -144,6 +146,24 @@ def test_mix_meets_its_targets(docs, rows, nothing):
     assert mixing.mixed_sizes(nothing).count() == 0
 
 
+def test_mix_targets_equal_brute_force(spark):
+    # "a" is too small for its share, "d" has no words, and the missing source comes last.
+    many = {"a": 40, "b": 900, "c": 700, "d": 0, "e": 300, None: 500}
+    made = [(10 * i + k, source, words(i + k, n // 4)) for i, (source, n) in enumerate(many.items()) for k in range(4)]
+    weights = dict(zip(many, (5, 2, 1, 5, 2, 1)))
+    targets, rest, open_sources = {}, 1.5 * sum(many.values()), set(many)
+    while open_sources:
+        level = rest / sum(weights[s] for s in open_sources)
+        full = {s for s in open_sources if level * weights[s] > 2 * many[s]}
+        targets |= {s: 2 * many[s] if full else level * weights[s] for s in full or open_sources}
+        rest -= sum(2 * many[s] for s in full)
+        open_sources = open_sources - full if full else set()
+    found = {r.doc_id: r for r in mixing.mixed_sizes(spark.createDataFrame(made, SCHEMA)).collect()}
+    for doc_id, source, text in made:
+        assert found[doc_id]["size"] == len(text.split()) and found[doc_id].source_size == many[source]
+        assert found[doc_id].target == pytest.approx(targets[source])
+
+
 def test_training_order_holds_whole_texts_and_keeps_columns(docs, rows):
     clashing = docs.selectExpr("*", "1 AS size", "2 AS target", "3 AS position", "4 AS words")
     order = mixing.training_order(clashing).collect()
@@ -239,6 +259,19 @@ def test_token_counts_equal_the_tokenizer(spark, docs, rows, nothing):
     assert token_counts.count_tokens(nothing, definition).count() == 0
 
 
+def test_scores_of_single_words_equal_brute_force(docs, rows):
+    texts = [(doc_id, WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]) for doc_id, _, text in rows]
+    held = lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2
+    count = Counter(token for doc_id, tokens in texts if not held(doc_id) for token in tokens)
+    total, distinct = sum(count.values()), len(count)
+    expected = sorted((
+        doc_id, held(doc_id), len(tokens), sum(t in count for t in tokens), total,
+        sum(math.log10((count[t] + 1) / (total + distinct + 1)) for t in tokens)) for doc_id, tokens in texts)
+    found = sorted((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in language_model.score_texts(docs).collect())
+    assert [f[:5] for f in found] == [e[:5] for e in expected]
+    assert [f[5] for f in found] == pytest.approx([e[5] for e in expected], rel=1e-9)
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, nothing):
     rng = random.Random(4)
     follows = {i: rng.sample(range(60), 2) for i in range(60)}

@@ -11,10 +11,10 @@ The mix is a stream of words: where a source's target ends inside a document, th
 copy of the document is used up to there. Sources larger than their target are used
 in part, smaller ones are repeated, at most `repeats` times.
 
-Defined results: a document without text has size 0 and takes nothing; a missing
-source is a source of its own, last in order; equal rows are separate documents;
-columns of the input named like a result column are replaced; an empty table gives
-an empty mix.
+Defined results: a document without text has size 0 and takes nothing, and so does a
+source without any words; a missing source is a source of its own, last in order; equal
+rows are separate documents; columns of the input named like a result column are
+replaced; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def mix(
     copies = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda nth: F.struct(
             F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - start - nth * F.col("source_size"))).alias("words"),
-            _time_of((start + nth * F.col("source_size")) / F.col("target"), F.col("first_weight"), F.col("last_weight")).alias("position"),
+            _time_of(F.try_divide(start + nth * F.col("source_size"), "target"), F.col("first_weight"), F.col("last_weight")).alias("position"),
         )),
         lambda use: use["words"] > 0,
     )
