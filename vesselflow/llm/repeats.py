@@ -1,9 +1,10 @@
 """Remove passages of 200 bytes or more that stand more than once in a corpus.
 
 A suffix array of a whole corpus fits no task, so repeats are first gathered where they
-can be compared. In every stretch of 200 bytes, the smallest hash of its 73-byte grams
+can be compared. In every stretch of 200 bytes, the smallest hash of its 41-byte grams
 marks an anchor. Equal stretches have the same anchor at the same place, so every repeat
-is found among the surroundings (up to 327 bytes) of anchors with equal grams:
+is found among the surroundings (up to 359 bytes) of anchors with equal grams. Most grams
+stand only once; their anchors go first. Of the others:
 
 * Where all surroundings are equal, they are repeats as a whole.
 * Others are compared group by group: the suffixes that begin at the anchor are put into
@@ -11,7 +12,7 @@ is found among the surroundings (up to 327 bytes) of anchors with equal grams:
   intervals. For each interval, how far its members extend alike to the left, and where
   they begin to differ, gives the maximal repeats with all their occurrences.
 * Groups with very many different surroundings (around a line that many texts share) are
-  split first: a repeat that holds the gram goes on for 64 bytes before or behind it, so
+  split first: a repeat that holds the gram goes on for 80 bytes before or behind it, so
   surroundings are compared with those that agree in either. What is still too many is
   split by the hash of each 200-byte stretch, counted across the cluster.
 
@@ -40,12 +41,12 @@ from vesselflow.operators.sizing import broadcast_if_small
 from vesselflow.plans.workspace import discard, new_work_dir
 
 LEAST = 200  # bytes that must be equal
-GRAM = 73
-REACH = 128  # grams in a stretch of LEAST bytes; a power of 2
+GRAM = 41
+REACH = LEAST - GRAM + 1  # grams in a stretch of LEAST bytes
 BEFORE = REACH - 1  # bytes before an anchor that stretches around it can reach
 PIECE = 1 << 18  # bytes that are searched for anchors at once
 ROWS = 250  # texts whose bytes are copied at once
-TOGETHER = 2000  # surroundings that one suffix array takes in; larger groups are split
+TOGETHER = 20_000  # surroundings that one suffix array takes in (some 30 MB); larger groups are split
 SIDE = (LEAST - GRAM + 1) // 2  # bytes that repeats reach to on at least one side of the gram
 
 _values = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -62,6 +63,15 @@ class Rolling:
         return mixed((self.sums[end] - self.sums[start]) * _down[start])
 
 
+def over_stretches(best: np.ufunc, values: np.ndarray) -> None:
+    """Put the best of each value and the REACH - 1 after it in its place."""
+    width = 1
+    while width < REACH:
+        step = min(width, REACH - width)
+        best(values[:-step], values[step:], out=values[:-step])
+        width += step
+
+
 def find_anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Places of the anchors, hashes of their grams, and of their surroundings, for texts
     that stand in data from each offset to the byte before the next."""
@@ -74,18 +84,12 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
         rolling = Rolling(data[low:high])
         grams = mixed((rolling.sums[GRAM:] - rolling.sums[:-GRAM]) * _down[:n])
         least = grams.copy()
-        step = 1
-        while step < REACH:  # the least gram of each stretch
-            np.minimum(least[:-step], least[step:], out=least[:-step])
-            step *= 2
+        over_stretches(np.minimum, least)
         least[n - REACH + 1 :] = 0
         for end in ends[np.searchsorted(ends, low) : np.searchsorted(ends, high)] - low:
             least[max(0, end - LEAST + 1) : end + 1] = 0  # stretches that leave their text
         most = np.concatenate((np.zeros(BEFORE, np.uint64), least))
-        step = 1
-        while step < REACH:  # the largest of these among the stretches around each gram
-            np.maximum(most[:-step], most[step:], out=most[:-step])
-            step *= 2
+        over_stretches(np.maximum, most)  # among the stretches around each gram
         at = np.flatnonzero(most[:n] == grams)
         at = at[(at + low >= core) & (at + low < core + PIECE)]
         yield at + low, grams[at], surroundings(rolling, offsets - low, at)
@@ -286,26 +290,30 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     """doc and runs (start * 2**32 + end of each maximal covered run, in order) for each text
     with a repeat. texts has columns doc, a number for each different text, and text."""
     spark = texts.sparkSession
-    folder = new_work_dir(spark, "repeats")
+    folder, first = new_work_dir(spark, "repeats"), new_work_dir(spark, "anchors")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    found = stored(all_anchors(texts), "anchors")
+    all_anchors(texts).write.parquet(first)
+    found = spark.read.parquet(first)
+    again = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    found = stored(found.join(again, "gram"), "anchors")
+    discard(spark, first)
 
     # Of equal surroundings, one stands for all. If there are more, it is a repeat as a whole.
     kinds = stored(found.groupBy("gram", "around").agg(
         F.count("*").alias("n"), *(F.first(name).alias(name) for name in ("doc", "at", "end"))), "kinds")
     several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = kinds.select("gram", "doc", "at").join(several, "gram")
+    cuts = stored(wanted.groupBy("doc", (F.col("kinds") > TOGETHER).alias("crowded")).agg(F.collect_list("at").alias("cuts")), "cuts")
 
-    def segments(wanted: DataFrame, name: str) -> DataFrame:
-        cuts = stored(wanted.groupBy("doc").agg(F.collect_list("at").alias("cuts")), name)
-        return texts.join(broadcast_if_small(cuts), "doc").select("text", "cuts").mapInArrow(cut_segments, SEGMENT)
+    def segments(cuts: DataFrame) -> DataFrame:
+        return texts.join(broadcast_if_small(cuts.select("doc", "cuts")), "doc").select("text", "cuts").mapInArrow(cut_segments, SEGMENT)
 
-    grouped = segments(wanted.where(F.col("kinds") <= TOGETHER), "cuts")
-    sides = stored(segments(wanted.where(F.col("kinds") > TOGETHER), "crowded_cuts").mapInArrow(by_sides, SEGMENT), "sides")
+    grouped = segments(cuts.where("NOT crowded"))
+    sides = stored(segments(cuts.where("crowded")).mapInArrow(by_sides, SEGMENT), "sides")
     alike = sides.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
     sides = sides.join(alike, "key")
     grouped = grouped.union(sides.where(F.col("kinds") <= TOGETHER).drop("kinds")).repartition("key").sortWithinPartitions("key")
