@@ -47,6 +47,7 @@ BEFORE = REACH - 1  # bytes before an anchor that stretches around it can reach
 PIECE = 1 << 18  # bytes that are searched for anchors at once
 ROWS = 250  # texts whose bytes are copied at once
 TOGETHER = 20_000  # surroundings that one suffix array takes in (some 30 MB); larger groups are split
+FREQUENT = 10_000  # a gram with a larger share of the anchors than one in so many is looked up without a shuffle
 SIDE = (LEAST - GRAM + 1) // 2  # bytes that repeats reach to on at least one side of the gram
 
 _values = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -286,6 +287,16 @@ def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], union_of_spans(batch.columns[-1])], names=[*batch.schema.names[:-1], "runs"])
 
 
+def with_grams(anchors: DataFrame, grams: DataFrame) -> DataFrame:
+    """The anchors whose gram is in grams, which has columns gram and n, its anchors.
+    A gram that holds more than 1 / FREQUENT of all anchors would crowd a task of a
+    shuffle; there are fewer than FREQUENT of them, so they are broadcast."""
+    frequent = F.col("n") * FREQUENT > anchors.count()
+    few = F.broadcast(grams.where(frequent).select("gram"))
+    others = anchors.join(few, "gram", "left_anti").join(grams.where(~frequent).select("gram"), "gram")
+    return anchors.join(few, "gram").unionByName(others)
+
+
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """doc and runs (start * 2**32 + end of each maximal covered run, in order) for each text
     with a repeat. texts has columns doc, a number for each different text, and text."""
@@ -298,8 +309,8 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     all_anchors(texts).write.parquet(first)
     found = spark.read.parquet(first)
-    again = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    found = stored(found.join(again, "gram"), "anchors")
+    again = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "grams")
+    found = stored(with_grams(found, again), "anchors")
     discard(spark, first)
 
     # Of equal surroundings, one stands for all. If there are more, it is a repeat as a whole.
