@@ -102,6 +102,36 @@ def test_plausible_tracks_equal_a_walk_through_each_track(spark):
     assert {(r.mmsi, r.base_date_time): r.plausible for r in found} == want
 
 
+@pytest.fixture
+def many_parts(spark):
+    """Each shuffle into 16 parts, however small."""
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_a_long_track_is_walked_in_parts_and_shuffled_once(spark, many_parts):
+    start = datetime(2025, 1, 1)
+    # Vessel 5 begins at a wrong place, so far off that all parts of its first days start there.
+    points = [(5, start, 170.0, 0.0), *[(5, start + timedelta(minutes=10 * i), i % 7 / 100, 0.0) for i in range(1, 900)]]
+    points += [(m, start + timedelta(hours=h), 50.0 * (h == 3), 0.0) for m in (4, 6) for h in range(9)]
+    found = track_plausibility(positions(spark, points))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    want, last = {}, {}
+    for m, t, *p in sorted(points):
+        want[m, t] = m not in last or km(last[m][1], p) <= 102.2 * 1.852 * (t - last[m][0]).total_seconds() / 3600
+        if want[m, t]:
+            last[m] = t, p
+    assert {(r.mmsi, r.base_date_time): r.plausible for r in found.collect()} == want
+    assert 500 < sum(not fits for (m, _), fits in want.items() if m == 5) < 899
+    assert found.rdd.getNumPartitions() > 8
+
+
 # Payloads made up for the test, each with its mmsi, longitude and sog once repaired, or None.
 DAMAGED = [
     ('{"mmsi": " 123 ", "longitude": "1.5", "sog": null}', (123, 1.5, None)), ('{"mmsi": 123.0, "sog": "2e1"} tail', (123, None, 20.0)),

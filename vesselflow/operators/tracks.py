@@ -41,6 +41,14 @@ def track_points(lines: DataFrame) -> DataFrame:
     return first.select("mmsi", "day", "time", "at.longitude", "at.latitude")
 
 
+def ordered_track_points(lines: DataFrame) -> DataFrame:
+    """mmsi, time, longitude and latitude of track_points, in order of vessel and time over
+    all partitions. These are of about equal size, so a long track lies in several."""
+    points = timed_positions(lines).select("mmsi", "time", "longitude", "latitude").repartitionByRange("mmsi", "time")
+    first = points.groupBy("mmsi", "time").agg(F.min(F.struct("longitude", "latitude")).alias("at"))
+    return first.sortWithinPartitions("mmsi", "time").select("mmsi", "time", "at.longitude", "at.latitude")
+
+
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Distance in km between two points in degrees on a sphere (haversine formula); NULL
     if a coordinate is."""
