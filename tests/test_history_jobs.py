@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta, timezone
-from math import asin, cos, radians, sin, sqrt
+from math import asin, cos, degrees, radians, sin, sqrt
 
 import pytest
 
@@ -86,6 +86,14 @@ def test_encounters_equal_those_of_all_pairs(spark):
     assert len(want) > 10 and {(r.day, r.mmsi_1, r.mmsi_2): (r.encounters, r.closest_km) for r in found} == {k: (len(v), round(min(v), 3)) for k, v in want.items()}
 
 
+def test_encounters_in_the_middle_of_a_cube(spark):
+    time = datetime(2025, 1, 1)
+    for km_north in (20, 40, 60):
+        lat = degrees(asin(km_north / 6371))
+        found = vessel_encounters(positions(spark, [(m, time, 0.0, lat) for m in (1, 2)])).collect()
+        assert [tuple(r) for r in found] == [(time.date(), 1, 2, 1, 0.0)]
+
+
 def test_plausible_tracks_equal_a_walk_through_each_track(spark):
     rng, start = random.Random(9), datetime(2025, 1, 1)
     points = {(m, start + timedelta(minutes=rng.randrange(9 * 1440))): (rng.choice([0, 0, 0, 30, 150]) + rng.random(), rng.random()) for m in range(4) for _ in range(60)}
