@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,12 @@ def test_every_live_event_lands_once_through_a_restart(spark, work_dir, tables_r
     assert accepted.select("partition", "offset").distinct().count() == len(landed)
     assert read_table(spark, f"{work_dir}/rejected").count() == 0
     assert read_table(spark, f"{work_dir}/errors").count() == feed_errors(frames).count() > 0
+
+
+def test_a_merge_joins_files_without_dealing_their_rows_anew(spark, work_dir):
+    path = f"{work_dir}/table"
+    spark.range(0, 4000, 1, 4).write.parquet(path)
+    size = max(file.stat().st_size for file in Path(path).glob("*.parquet"))
+    assert merge_stream_files(spark, path, target_bytes=size * 5 // 2) == 4 > table_files(spark, path)
+    places = read_table(spark, path).selectExpr("id div 1000", "input_file_name()")
+    assert places.count() == 4000 and places.distinct().count() == 4

@@ -51,8 +51,10 @@ def merge_stream_files(
         rows = rows.unionByName(table)
     part = f"{root}/{MERGED_FOLDER}/{uuid.uuid4().hex[:12]}"
     count = max(1, -(-(sum(small.values()) + sum(old.values())) // target_bytes))
-    # Batches of a stream differ in size, so rows are dealt anew instead of joining files.
-    rows.repartition(count, *partition_by).write.partitionBy(*partition_by).parquet(f"{part}/rows")
+    # Batches of a stream differ in size, but a scan packs their files into pieces of about one
+    # size. These are joined as they are; only a partitioned table needs its rows dealt anew.
+    joined = rows.repartition(count, *partition_by) if partition_by else rows.coalesce(count)
+    joined.write.partitionBy(*partition_by).parquet(f"{part}/rows")
     names = [(name.rsplit("/", 1)[1],) for name in (*small, *old)]
     spark.createDataFrame(names, "value string").coalesce(1).write.text(f"{part}/sources")
     create_marker(spark, f"{part}/{MERGED_MARK}")
